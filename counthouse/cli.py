@@ -97,6 +97,12 @@ def _load_raw(spark: SparkSession, args: Namespace) -> None:
     platform.raw.load(platform.landing, every=args.every).awaitTermination()
 
 
+def _unloaded(spark: SparkSession, args: Namespace) -> None:
+    """Show the landing files that have given the raw tables no record."""
+    platform = Platform(spark, args.store)
+    platform.raw.unloaded_files(platform.landing).show(truncate=False)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the landed changes into an archive of large files."""
     platform = Platform(spark, args.store)
@@ -170,6 +176,7 @@ def _parser() -> ArgumentParser:
     command("land", _land, ["--sources|--kafka", "--store"], ["--every"])
     command("extract", _extract, ["--sources|--jdbc", "--store"], ["--run-time"])
     command("load-raw", _load_raw, ["--store"], ["--every"])
+    command("unloaded", _unloaded, ["--store"])
     command("compact", _compact, ["--store"], ["--since"])
     command("warehouse", _warehouse, ["--store"], ["--run-time", "--nightly"])
     command("check-marts", _check_marts, ["--store"])

@@ -29,8 +29,9 @@ def read_field(value: ColumnOrName, name: str, data_type: str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An instant written as epoch microseconds or as ISO-8601 text with a zone."""
-    written_out = F.when(text.rlike(ZONED_ISO_TIME), text.try_cast("timestamp"))
-    return F.coalesce(instant_of_micros(text.try_cast("bigint")), written_out)
+    # The form is told first, because a cast that fails is far slower than one that succeeds.
+    in_micros = F.when(~text.contains(":"), instant_of_micros(text.try_cast("bigint")))
+    return in_micros.when(text.rlike(ZONED_ISO_TIME), text.try_cast("timestamp"))
 
 
 def instant_of_micros(micros: Column) -> Column:

@@ -12,6 +12,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     """The first row of each key in `order`, which should leave no ties. Null keys form a group.
 
     Spark applies the limit before the shuffle too, so a hot key sends one row per input task.
+    It does not for rows that come straight from a join on the same key; aggregate those instead.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counthouse.operators.rollup import roll_up
+from counthouse.operators.sketches import partial_sketches
 from counthouse.operators.upsert import delete_insert
 from counthouse.plans.organisation import LEVELS, PATH
 from counthouse.sources.catalog import Sources
@@ -30,14 +31,12 @@ class ActivitySketches:
 
     def load(self, transactions: DataFrame) -> None:
         """Summarise whole days of transactions, replacing what is stored for those days."""
-        days = (
-            transactions.where(F.isnotnull("created_at"))
-            .groupBy(F.to_date("created_at").alias("day"))
-            .agg(
-                F.count("*").alias("transaction_count"),
-                F.hll_sketch_agg("account_id", REGISTER_BITS).alias("accounts"),
-            )
-        )
+        days = partial_sketches(
+            transactions.where(F.isnotnull("created_at")).withColumn("day", F.to_date("created_at")),
+            ["day"],
+            F.count("*").alias("count"),
+            F.hll_sketch_agg("account_id", REGISTER_BITS).alias("sketch"),
+        ).agg(F.sum("count").alias("transaction_count"), F.hll_union_agg("sketch").alias("accounts"))
         delete_insert(self.table, days, ["day"])
 
     def active_accounts(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from counthouse.functions.dates import week_start
 from counthouse.functions.money import MONEY
+from counthouse.operators.sketches import partial_sketches
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -22,12 +23,19 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     The sketch holds whole cents, so each estimate is an amount that really occurs.
     """
     cents = (F.col("amount") * 100).cast("bigint")
-    sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE)
-    weeks = transactions.groupBy(week_start("created_at").alias("week_start"), "txn_type").agg(
-        F.count("*").alias("transaction_count"),
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    weeks = partial_sketches(
+        transactions.withColumn("week_start", week_start("created_at")),
+        ["week_start", "txn_type"],
+        F.count("*").alias("count"),
         F.min("amount").alias("min_amount"),
-        F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values()))).alias("cents"),
         F.max("amount").alias("max_amount"),
+        F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+    ).agg(
+        F.sum("count").alias("transaction_count"),
+        F.min("min_amount").alias("min_amount"),
+        F.max("max_amount").alias("max_amount"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(list(QUANTILES.values()))).alias("cents"),
     )
     estimates = [
         (F.get("cents", place).cast("decimal(20,0)") / 100).cast(MONEY).alias(name)
@@ -43,14 +51,17 @@ def hot_keys(messages: DataFrame, one_in: int = 1000, least_messages: int = 10)
 
     Estimates are never too low, so no such key is missed; one just below the share may be listed.
     """
-    frequent = F.call_function(
-        "approx_top_k", F.col("msg_key"), F.lit(2 * one_in), F.lit(COUNTERS_PER_HOT_KEY * one_in)
+    counters = COUNTERS_PER_HOT_KEY * one_in
+    topics = partial_sketches(
+        messages.where(F.isnotnull("msg_key")),
+        ["topic"],
+        F.expr(f"approx_top_k_accumulate(msg_key, {counters})").alias("sketch"),
+        F.count("*").alias("count"),
     )
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
     estimate = F.col("estimated_messages")
     return (
-        messages.where(F.isnotnull("msg_key"))
-        .groupBy("topic")
-        .agg(frequent.alias("frequent"), F.count("*").alias("topic_messages"))
+        topics.agg(frequent.alias("frequent"), F.sum("count").alias("topic_messages"))
         .select("topic", F.inline("frequent").alias("msg_key", "estimated_messages"), "topic_messages")
         .where((estimate >= least_messages) & (estimate * one_in >= F.col("topic_messages")))
     )

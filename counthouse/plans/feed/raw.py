@@ -4,7 +4,8 @@ A raw record has its `table_name`, the variant `image`, its place in the feed (`
 the time it `arrived_at`, and the time and date of its load (`loaded_at`, `load_date`).
 """
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,6 @@ RAW_RECORD: Columns = {
     "table_name": "string",
     "load_date": "date",
 }
-ANY_LANDING_FILE: Columns = {
-    name: data_type
-    for columns in (LANDED_CHANGE, *OPERATIONAL.values())
-    for name, data_type in columns.items()
-}
 
 # A row in plain columns has no log position. It ranks below every change, so that the feed can
 # update it, and among its kind by the time of its file.
@@ -39,11 +35,16 @@ ANY_AGE = "36500d"
 
 
 class RawTables:
-    """The raw tables of customers, accounts and transactions, each in its own folder."""
+    """The raw tables, each in its own folder.
+
+    Landed changes describe themselves. For files of plain rows, such as extracts, `tables` declares
+    each table's columns and types.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Columns] = OPERATIONAL):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.tables = tables
 
     def load(
         self, landing: LandingArea, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
@@ -53,29 +54,40 @@ class RawTables:
         The checkpoint remembers the files and the sink commits whole batches, so no file is loaded
         twice, even after a stop. Without `every`, the stream ends when it has caught up.
         """
+        any_file = ddl(ChainMap(LANDED_CHANGE, *self.tables.values()))
 
         def reader() -> DataStreamReader:
-            return self.spark.readStream.schema(ddl(ANY_LANDING_FILE)).options(
+            return self.spark.readStream.schema(any_file).options(
                 ignoreCorruptFiles=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
             )
 
         files = landing.change_files(reader()).unionByName(landing.extract_files(reader()))
-        sink = _raw_records(files).writeStream.format("parquet").option("path", self.path)
+        sink = _raw_records(files, self.tables).writeStream.format("parquet").option("path", self.path)
         return start(sink.partitionBy("table_name", "load_date"), f"{self.path}/_checkpoint", every)
 
     def read(self) -> DataFrame:
         """All raw records. Filters on `table_name` and `load_date` skip whole folders."""
         return self.spark.read.schema(ddl(RAW_RECORD)).parquet(self.path)
 
+    def unloaded_files(self, landing: LandingArea) -> DataFrame:
+        """The landing files of which no record is here: new, empty, uncommitted or unreadable ones.
+
+        A load passes over a file that it cannot read, so this is where such a file shows up.
+        """
+        # Listings and commit logs spell the same root differently, so the ends of paths are compared.
+        name = F.substring_index("source_file", "/", -3).alias("name")
+        listed = landing.all_files().selectExpr("path AS source_file", "bytes").select("*", name)
+        return listed.join(self.read().select(name).distinct(), "name", "left_anti").drop("name")
+
 
-def _raw_records(files: DataFrame) -> DataFrame:
+def _raw_records(files: DataFrame, tables: Mapping[str, Columns]) -> DataFrame:
     is_change = F.isnotnull("image")
     file_position = F.unix_micros("file.written_at")
     return files.select(
         F.when(is_change, F.col("msg_id")).otherwise(file_position).alias("msg_id"),
         F.coalesce("arrived_at", "file.written_at").alias("arrived_at"),
         F.when(is_change, F.col("lsn")).otherwise(BEFORE_THE_LOG).alias("lsn"),
-        F.coalesce("image", *map(_columns_as_image, OPERATIONAL)).alias("image"),
+        F.coalesce("image", *(_columns_as_image(*table) for table in tables.items())).alias("image"),
         "landing_date",
         F.col("file.path").alias("source_file"),
         F.current_timestamp().alias("loaded_at"),
@@ -84,11 +96,11 @@ def _raw_records(files: DataFrame) -> DataFrame:
     ).where(F.isnotnull("image"))
 
 
-def _columns_as_image(table: str) -> Column:
+def _columns_as_image(table: str, columns: Columns) -> Column:
     """A row in plain columns as the feed would carry it, with times in epoch microseconds."""
     fields = [
         F.unix_micros(name).alias(name) if data_type == "timestamp" else name
-        for name, data_type in OPERATIONAL[table].items()
+        for name, data_type in columns.items()
     ]
     return F.when(F.col("table_name") == table, F.to_variant_object(F.struct(*fields)))
 

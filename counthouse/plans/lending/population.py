@@ -106,20 +106,21 @@ def enrich(recent: DataFrame, sources: Sources) -> DataFrame:
     installments = last_installments(history, sources.lookup("t_dia")).select(
         "num_operacao", F.col("num_ult_prest").alias("counted")
     )
-    loans = (
-        join_lookup(without_restructured(recent, sources), installments, "num_operacao", "left")
+    loans = without_restructured(_with_preapproval_date(recent, sources), sources)
+    return (
+        join_lookup(loans, installments, "num_operacao", "left")
         .withColumn("num_ult_prest", F.coalesce("counted", "num_ult_prest"))
-        .transform(_with_preapproval_date, sources.preapprovals())
+        .select(*recent.columns, "dt_pre_aprov_cred_imediato")
     )
-    return loans.select(*recent.columns, "dt_pre_aprov_cred_imediato")
 
 
-def _with_preapproval_date(loans: DataFrame, preapprovals: DataFrame) -> DataFrame:
-    """Only loans flagged as pre-approved get a date. No source sets that flag so far, and while
-    it is the constant 0, the optimizer removes this whole lookup from the plan."""
+def _with_preapproval_date(loans: DataFrame, sources: Sources) -> DataFrame:
+    """Only loans flagged as pre-approved get a date. No source sets that flag so far."""
     keys = ["c_nic", "dt_abertura", "fl_pre_aprov_cred_imediato"]
     flagged = loans.where("fl_pre_aprov_cred_imediato <> 0").select(*keys).distinct()
-    dated = with_latest_preapproval(flagged, preapprovals.join(flagged, "c_nic", "left_semi"))
+    if flagged.isEmpty():
+        return loans.withColumn("dt_pre_aprov_cred_imediato", F.lit(None).cast("date"))
+    dated = with_latest_preapproval(flagged, sources.preapprovals())
     dates = dated.select(*keys, F.col("dt_pre_aprov").alias("dt_pre_aprov_cred_imediato"))
     return join_lookup(loans, dates, keys, "left")
 

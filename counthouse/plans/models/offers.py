@@ -5,7 +5,7 @@ The model predicts every product from all the others by ridge regression, which
 units that hold each two products, a matrix whose size does not depend on the number of units.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import numpy as np
@@ -60,25 +60,32 @@ def _by_popularity(held: DataFrame) -> DataFrame:
     return numbered.select("c_produto", (F.col("number") - 1).cast("int").alias("place"))
 
 
-def _as_flags(size: int) -> Column:
-    """The basket as a flag for each of the first `size` places."""
-    return F.transform(
-        F.array_repeat(F.lit(0), size), lambda _, place: F.array_contains("basket", place)
-    )
+def _flagger(size: int) -> Callable[[pd.Series], np.ndarray]:
+    """A function that turns baskets into a matrix with a flag for each of the first `size` places."""
+
+    def as_flags(baskets: pd.Series) -> np.ndarray:
+        units = np.repeat(np.arange(len(baskets)), baskets.map(len))
+        # Places beyond the model all fall into one spare column.
+        flags = np.zeros((len(baskets), size + 1))
+        flags[units, np.minimum(np.concatenate(baskets.to_numpy()), size)] = 1
+        return flags[:, :size]
+
+    return as_flags
 
 
 def _joint_holders(baskets: DataFrame, size: int) -> np.ndarray:
     """How many units hold each two products. Every task counts its own units, and Spark adds up."""
+    as_flags = _flagger(size)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         joint = np.zeros((size, size))
         for batch in batches:
-            flags = np.stack(batch["flags"]).astype(float)
+            flags = as_flags(batch["basket"])
             joint += flags.T @ flags
         cells = np.flatnonzero(joint)
         yield pd.DataFrame({"cell": cells, "holders": joint.flat[cells]})
 
-    counts = baskets.select(_as_flags(size).alias("flags")).mapInPandas(count, "cell long, holders double")
+    counts = baskets.select("basket").mapInPandas(count, "cell long, holders double")
     summed = counts.groupBy("cell").agg(F.sum("holders").alias("holders")).toArrow()
     joint = np.zeros((size, size))
     joint.flat[summed["cell"].to_numpy()] = summed["holders"].to_numpy()
@@ -92,11 +99,13 @@ def _fit(joint_holders: np.ndarray) -> np.ndarray:
 
 
 def _best_places(weights: np.ndarray, offers: int) -> Column:
+    as_flags = _flagger(len(weights))
+
     @F.pandas_udf("array<int>")
-    def best(flags: pd.Series) -> pd.Series:
-        held = np.stack(flags)
+    def best(baskets: pd.Series) -> pd.Series:
+        held = as_flags(baskets)
         # Equal scores must stay equal whatever the batch, so that the more popular product wins.
         scores = np.where(held, -np.inf, (held @ weights).round(9))
         return pd.Series(list(np.argsort(-scores, axis=1, kind="stable")[:, :offers].astype("int32")))
 
-    return best(_as_flags(len(weights)))
+    return best("basket")

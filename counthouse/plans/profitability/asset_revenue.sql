@@ -15,6 +15,6 @@ WITH ranked_prior AS (
     WHERE a.vl_rw_rent IS NULL
 )
 SELECT f.* REPLACE (ifnull(c_mes_rw, 190001) AS c_mes_rw),
-       if(f.c_produto = 1804, 0, vl_saldo_medio::DOUBLE * taxa_nvl_cap_proprio * vl_rw_rent / 360 * day(f.dt_referencia))
-           AS vl_capital_afecto
+       if(f.c_produto = 1804, 0,
+          vl_saldo_medio::DOUBLE * taxa_nvl_cap_proprio * vl_rw_rent / 360 * day(f.dt_referencia)) AS vl_capital_afecto
 FROM filled f JOIN lookup_lists r ON r.list_name = 'rentabilidade_be_param' AND r.dt_processamento = f.dt_referencia

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from counthouse.functions.columns import in_layout
 from counthouse.functions.dates import ReportingDates, is_month_end
 from counthouse.functions.money import MONEY_TOTAL, or_zero, ratio, total
-from counthouse.operators.latest import first_per_key
 from counthouse.operators.union import union_all
 from counthouse.plans.profitability import revenue, staging
 from counthouse.sources.catalog import Sources
@@ -14,16 +13,10 @@ from counthouse.sources.catalog import Sources
 RECONCILED = ("source_margin", "fact_margin", "source_commission", "fact_commission")
 
 
-def heaviest_only(prior: DataFrame) -> DataFrame:
-    """One prior row per operation and product, so that the fallback multiplies nothing."""
-    order = [F.desc_nulls_last(name) for name in ("vl_rw_rent", *staging.WEIGHT_VALUES, "c_mes")]
-    return first_per_key(prior, ["dt_processamento", "c_produto", "num_operacao"], order)
-
-
 def weight_coverage(sources: Sources, dates: ReportingDates = None) -> DataFrame:
     """How much of each product's assets has a current, a prior or only the default risk weight."""
     assets = revenue.of_known_units(revenue.weighted_assets(sources, dates), sources)
-    prior = heaviest_only(staging.prior_weights(sources.risk_weights(), dates))
+    prior = staging.heaviest_only(staging.prior_weights(sources.risk_weights(), dates))
     weight_source = (
         F.when(F.col("is_current"), "current")
         .when(F.isnotnull("vl_rw_rent"), "prior")
@@ -43,7 +36,7 @@ def fallback_inflation(sources: Sources, dates: ReportingDates) -> DataFrame:
     """Asset rows, margin and capital with one fallback row each, beside those with all of them."""
     assets = revenue.weighted_assets(sources, dates)
     prior = staging.prior_weights(sources.risk_weights(), dates)
-    fallbacks = {"single": heaviest_only(prior), "all": prior}
+    fallbacks = {"single": staging.heaviest_only(prior), "all": prior}
     streams = union_all(
         revenue.with_fallback_weights(assets, fallback)
         .transform(revenue.with_allocated_capital, sources.lookup("rentabilidade_be_param"))

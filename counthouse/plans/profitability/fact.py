@@ -28,7 +28,7 @@ REVENUES = {
 }
 
 
-def fact_rows(sources: Sources, dates: ReportingDates = None) -> DataFrame:
+def fact_rows(sources: Sources, dates: ReportingDates = None, single_fallback: bool = False) -> DataFrame:
     """The fact for the given dates, split further by the month in which revenue was earned.
 
     A stream row counts once per listing of its unit, and the fact checks unit and product once
@@ -36,7 +36,7 @@ def fact_rows(sources: Sources, dates: ReportingDates = None) -> DataFrame:
     multiplied by the numbers of listings, so a unit with very many rows burdens no join.
     """
     sums = (
-        all_revenue(sources, dates)
+        all_revenue(sources, dates, single_fallback)
         .groupBy(
             F.col("dt_referencia").alias("dt_processamento"),
             F.col("c_mes").alias("cod_anomes"),
@@ -81,9 +81,13 @@ class LoadReport:
 
 
 class ProfitabilityFact:
-    """The stored fact, partitioned by date so that each date can be reloaded by itself."""
+    """The stored fact, partitioned by date so that each date can be reloaded by itself.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With `single_fallback`, an asset is booked once however many prior weights it has.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, single_fallback: bool = False):
+        self.single_fallback = single_fallback
         self.table = StoredTable(spark, path, partition_by=["dt_processamento"])
 
     def load(self, sources: Sources, day: date) -> LoadReport:
@@ -93,7 +97,7 @@ class ProfitabilityFact:
         if parameter_rows != 1:
             log.warning("%s has %d capital ratios; assets count as many times", day, parameter_rows)
 
-        delete_insert(self.table, fact_rows(sources, [day]), FACT_KEY)
+        delete_insert(self.table, fact_rows(sources, [day], self.single_fallback), FACT_KEY)
 
         # Commissions are booked on the month-end even when they are delivered before it.
         loaded = self.read().where(F.col("dt_processamento").isin(day, month_end(day)))
@@ -105,7 +109,7 @@ class ProfitabilityFact:
     def backfill(self, sources: Sources, between: tuple[date, date] | None = None) -> None:
         """Load all month-ends, or those in a range of dates, in one pass and one commit."""
         dates = month_ends(*between) if between else None
-        delete_insert(self.table, fact_rows(sources, dates), FACT_KEY)
+        delete_insert(self.table, fact_rows(sources, dates, self.single_fallback), FACT_KEY)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counthouse.functions.dates import month_end
+from counthouse.operators.union import union_all
 from counthouse.plans import REPORTING_DATE
 from counthouse.plans.profitability import controls, reports, revenue, staging
 from counthouse.plans.profitability.fact import ProfitabilityFact, fact_rows
@@ -59,6 +61,14 @@ def commission_revenue(spark: SparkSession, data_dir: str, day: date = REPORTING
     return revenue.of_known_units(revenue.fee_revenue(sources, [day]), sources, with_tax_number=False)
 
 
+def revenue_streams(spark: SparkSession, data_dir: str, day: date = REPORTING_DATE) -> DataFrame:
+    """All three revenue streams in one list, for tracing a figure of the fact back to its rows."""
+    streams = {"asset": active_margin, "liability": passive_margin, "fee": commission_revenue}
+    return union_all(
+        rows(spark, data_dir, day).select(F.lit(name).alias("stream"), "*") for name, rows in streams.items()
+    )
+
+
 def profitability_load(spark: SparkSession, data_dir: str, day: date = REPORTING_DATE) -> DataFrame:
     """The stored fact after loading the month before, the reporting date, and that date again."""
     sources = Sources(spark, data_dir)

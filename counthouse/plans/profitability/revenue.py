@@ -110,13 +110,20 @@ def with_allocated_capital(assets: DataFrame, parameters: DataFrame) -> DataFram
     )
 
 
-def asset_revenue(sources: Sources, dates: ReportingDates) -> DataFrame:
+def asset_revenue(sources: Sources, dates: ReportingDates, single_fallback: bool = False) -> DataFrame:
+    """Margins of loans and guarantees, with their capital.
+
+    An asset with several prior weights is booked once for each, unless `single_fallback` is set.
+    """
     prior = staging.prior_weights(sources.risk_weights(), dates)
+    if single_fallback:
+        prior = staging.heaviest_only(prior)
     assets = with_fallback_weights(weighted_assets(sources, dates), prior)
     return in_layout(with_allocated_capital(assets, sources.lookup("rentabilidade_be_param")), STREAM)
 
 
 def liability_revenue(sources: Sources, dates: ReportingDates) -> DataFrame:
+    """Margins of deposits and funding."""
     margins = _earning(sources.margins().where(on_dates("dt_referencia", dates)))
     liabilities = margins.join(_products_of_class(sources, LIABILITY), "c_produto")
     return in_layout(liabilities.withColumnRenamed("vl_margem", "vl_margem_passiva"), STREAM)
@@ -133,9 +140,10 @@ def fee_revenue(sources: Sources, dates: ReportingDates) -> DataFrame:
     return in_layout(fees.withColumnRenamed("vl_comissao", "vl_margem_comissoes"), STREAM)
 
 
-def all_revenue(sources: Sources, dates: ReportingDates) -> DataFrame:
-    streams = (asset_revenue, liability_revenue, fee_revenue)
-    return union_all(stream(sources, dates) for stream in streams)
+def all_revenue(sources: Sources, dates: ReportingDates, single_fallback: bool = False) -> DataFrame:
+    """The three streams pooled, before their client units are looked up."""
+    assets = asset_revenue(sources, dates, single_fallback)
+    return union_all([assets, liability_revenue(sources, dates), fee_revenue(sources, dates)])
 
 
 def of_known_units(revenue: DataFrame, sources: Sources, with_tax_number: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from counthouse.functions.columns import differs
 from counthouse.functions.dates import ReportingDates, month_end, on_dates
+from counthouse.operators.latest import first_per_key
 from counthouse.operators.ordered import OrderedGroups
 
 # The product that is booked in tranches: its code in the margins, and in the risk system.
@@ -93,6 +94,12 @@ def prior_weights(weights: DataFrame, dates: ReportingDates) -> DataFrame:
     return _with_repaired_codes(usable).selectExpr(*columns, *WEIGHT_VALUES).distinct()
 
 
+def heaviest_only(prior: DataFrame) -> DataFrame:
+    """One prior row per operation and product, so that the fallback multiplies nothing."""
+    order = [F.desc_nulls_last(name) for name in ("vl_rw_rent", *WEIGHT_VALUES, "c_mes")]
+    return first_per_key(prior, ["dt_processamento", "c_produto", "num_operacao"], order)
+
+
 def has_usable_key() -> Column:
     """The risk system rules a row out by ending its key with a lower-case f."""
     return ~F.col("key_dgr").endswith("f")

@@ -13,16 +13,18 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a member is still readable; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Placeholder dates such as 0001-01-01 are stored as they are instead of failing a write.
-    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # Splitting small records into typed columns doubles the time to write them and saves none later.
+    "spark.sql.variant.inferShreddingSchema": "false",
 }
 
 PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more generated stages than the default cache holds, and its loops repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state lives on the executors' disks instead of in their heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +34,7 @@ PREFERRED_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session built elsewhere."""
+    """Apply the required settings to a session built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

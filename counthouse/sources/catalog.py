@@ -1,16 +1,19 @@
 """The bank's source tables, resolved by name."""
 
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counthouse.session import configure
 from counthouse.sources import schemas
+from counthouse.sources.folder import Folder
 
 FEED = "bank_changes"
 STACKED_LOOKUPS = "lookup_lists"
 FILES_PER_BATCH = 1000
+BYTES_PER_TASK = 128 * 1024 * 1024
 
 # Sources that are read from another table unless they are given a location of their own.
 STAND_INS = {"operacoes_credito_cp_global_histo": "operacoes_credito_cp_histo"}
@@ -66,11 +69,11 @@ class Sources:
         return self._spread(self.stream(FEED, files_per_batch))
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Parsing JSON costs more than moving it, so a feed of few files is dealt to all cores."""
+        """Parsing JSON costs more than moving it, so a feed of few small files is dealt to all cores."""
         cores = self.spark.sparkContext.defaultParallelism
-        if len(self.table(FEED).inputFiles()) >= cores:
-            return messages
-        return messages.repartition(cores, "msg_id")
+        sizes = list(islice(Folder(self.spark, self.path(FEED)).file_sizes(), cores))
+        leaves_cores_idle = len(sizes) < cores and sum(sizes) < cores * BYTES_PER_TASK
+        return messages.repartition(cores, "msg_id") if leaves_cores_idle else messages
 
     def operational(self, table: str) -> DataFrame:
         """A table of the operational database: customers, accounts or transactions."""

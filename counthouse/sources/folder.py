@@ -1,6 +1,7 @@
 """Small metadata operations on any file system that Spark can read: HDFS, S3, local disk."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,16 +26,16 @@ class Folder:
         matches = self._files.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def make(self, name: str = "") -> None:
-        self._files.mkdirs(self._resolve(name))
+    def find_last(self, pattern: str) -> str | None:
+        """The greatest file name that matches a glob pattern."""
+        matches = self._files.globStatus(self._resolve(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
-    def make_temporary(self, name: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self.make(name)
-        self._files.deleteOnExit(self._resolve(name))
-        return f"{self.path}/{name}"
+    def file_sizes(self) -> Iterator[int]:
+        """The sizes of the files at any depth, listed only as far as they are asked for."""
+        files = self._files.listFiles(self._hadoop_path(self.path), True)
+        while files.hasNext():
+            yield files.next().getLen()
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
@@ -59,3 +60,17 @@ class Folder:
         finally:
             stream.close()
         self.publish(draft, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new, unique name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._own_path = self._hadoop_path(self.path)
+        self._files.mkdirs(self._own_path)
+        self._files.deleteOnExit(self._own_path)
+
+    def remove_now(self) -> None:
+        self._files.delete(self._own_path, True)
+        self._files.cancelDeleteOnExit(self._own_path)

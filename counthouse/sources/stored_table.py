@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -56,8 +57,8 @@ class StoredTable:
 
     def _current(self) -> Version:
         number = self._seen.number
-        if number == 0 and (names := self._versions.find("*.json")):
-            number = int(names[-1].removesuffix(".json"))
+        if number == 0 and (latest := self._versions.find_last("*.json")):
+            number = int(latest.removesuffix(".json"))
         while self._versions.has(_version_file(number + 1)):
             number += 1
         if number != self._seen.number:
@@ -139,6 +140,12 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self.publish(self.draft(rows), replacing=self.partitions(), notes=notes)
 
+    def consolidate(self, most_folders: int) -> None:
+        """Rewrite each partition that appends have scattered over more than `most_folders`."""
+        folders = Counter(map(_partition_of, self._current().folders))
+        if scattered := {partition for partition, count in folders.items() if count > most_folders}:
+            self.publish(self.draft(self.read(scattered)), replacing=scattered)
+
     def unused_folders(self) -> list[str]:
         """Paths left by earlier versions and stopped runs, which the table no longer reads."""
         pattern = "/".join(f"{column}=*" for column in ["write_id", *self.partition_by])

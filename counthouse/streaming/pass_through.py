@@ -21,7 +21,7 @@ class PassThroughTransfers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pairs = self._table("pairs")
+        self.pairs = self._table("pairs", "month")
         self.transfers = self._table("transfers", "day")
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -35,12 +35,12 @@ class PassThroughTransfers(StreamJob):
             days = new.select(days_around("created_at", PASSING_TIME).alias("day"))
             known = self.transfers.read_like(new, self.transfers.partitions_of(days))
             pairs = _passed_on(new, new.unionByName(known)).unionByName(_passed_on(known, new))
-            self.pairs.append(pairs, batch.notes)
+            self.pairs.append(pairs.withColumn("month", F.trunc("out_at", "month")), batch.notes)
         if batch.is_new_to(self.transfers):
             self.transfers.append(new, batch.notes)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.read().drop("month")
 
 
 def _passed_on(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def _settlements(statuses: DataFrame, transactions: DataFrame) -> DataFrame:
         .selectExpr("id", "lsn AS pending_lsn", "committed_at AS pending_at")
     )
     later = join_lookup(statuses.where(~is_pending), waiting, "id").where("lsn > pending_lsn")
-    resolving = first_per_key(later, ["id"], LOG_ORDER).select("id", "status", "committed_at")
+    first = F.min_by(F.struct("status", "committed_at"), F.struct(*LOG_ORDER))
+    resolving = later.groupBy("id").agg(first.alias("first")).select("id", "first.*")
     return waiting.join(resolving, "id", "left").select(
         F.col("id").alias("transaction_id"),
         "pending_at",

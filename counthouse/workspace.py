@@ -1,17 +1,20 @@
 """Working storage that every executor can reach, so that losing one loses no work."""
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from counthouse.sources.folder import Folder
+from counthouse.sources.folder import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_early_removals: ContextVar[ExitStack | None] = ContextVar("early_removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a local session may go without."""
@@ -26,8 +29,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder inside the shared one, which lasts until the application ends."""
-    folder = Folder(spark, shared_folder(spark))
-    return folder.make_temporary(f"counthouse-{purpose}-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, shared_folder(spark), f"counthouse-{purpose}")
+    if removals := _early_removals.get():
+        removals.callback(folder.remove_now)
+    return folder.path
+
+
+@contextmanager
+def short_lived_work() -> Iterator[None]:
+    """Work folders made in the block last only as long as it does, as an endless job needs."""
+    with ExitStack() as removals:
+        removals.callback(_early_removals.reset, _early_removals.set(removals))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

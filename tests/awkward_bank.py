@@ -25,6 +25,7 @@ TIMES = [
     for minutes in (-30, 0, 30, 60, 1440)
     for micros in (-1, 0, 0, 1)
 ]
+OPERATIONAL_SIZES = {"customers": 40, "accounts": 25, "transactions": 600}
 UNITS = [0, 1, 1, 1, 2, 3, 4, 5, 999_999_999]
 PERSONS = [1, 1, 2, 3]
 LOAN_PRODUCTS = [1, 1, 1, 2, 2, 3, 1402, 1808]
@@ -63,7 +64,7 @@ class AwkwardBank:
         operations = [*(str(number) for number in range(1, 25)), "", "é", "😀", "￮"]
         return {
             "bank_changes": [self._message(msg_id) for msg_id in self.random.sample(range(5000), 700)],
-            **{f"bank_{name}": self._operational(name, size) for name, size in self._sizes().items()},
+            **{f"bank_{name}": self._operational(name, size) for name, size in OPERATIONAL_SIZES.items()},
             "operacoes_credito_cp_histo": self._rows(
                 400,
                 num_operacao=operations,
@@ -131,10 +132,6 @@ class AwkwardBank:
             ],
         }
 
-    @staticmethod
-    def _sizes() -> dict[str, int]:
-        return {"customers": 40, "accounts": 25, "transactions": 600}
-
     def _pick(self, values: Sequence, null_share: float = 0.0):
         return None if self.random.random() < null_share else self.random.choice(values)
 
@@ -148,14 +145,23 @@ class AwkwardBank:
         classes = [(1, 1), (1, 1), (2, 2), (2, 3), (3, 3), (1804, 1), (80001804, 1), (500101, 1), (None, 1)]
         return {
             "l_orgao": self._rows(
-                9, c_orgao_resp=range(6), d_orgao_resp="AB", c_area=[1, 1, 2, 2, 3], c_regiao=[1, 2], c_rede=[1, 2]
+                9,
+                c_orgao_resp=range(6),
+                d_orgao_resp="AB",
+                c_area=[1, 1, 2, 2, 3],
+                c_regiao=[1, 2],
+                c_rede=[1, 2],
             ),
             "l_area": [{"c_area": 1, "d_area": "North"}, {"c_area": 2}],
             "l_regiao": [{"c_regiao": code, "d_regiao": "Coast"} for code in (1, 2, 2)],
             "l_rede": [{"c_rede": 1, "d_rede": "Retail"}, {"c_rede": 2, "d_rede": "Firms"}],
             "l_situacao": [{"c_situacao": code, "d_situacao": "label"} for code in (1, 2, 11, 11, 15, 16)],
             "l_produto_histo": self._rows(
-                60, c_produto=LOAN_PRODUCTS, dt_referencia=sorted(set(DATES)), d_produto="PQ", c_subfammis=[1, 1, 51]
+                60,
+                c_produto=LOAN_PRODUCTS,
+                dt_referencia=sorted(set(DATES)),
+                d_produto="PQ",
+                c_subfammis=[1, 1, 51],
             ),
             "l_produto": [{"c_produto": code, "c_grande_rubrica_agr": kind} for code, kind in classes],
             "comissoes_l_itens": [{"c_item": item} for item in (1, 2, 2, None)],

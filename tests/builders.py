@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from counthouse.plans.feed.decode import TOPIC_PREFIX
 from counthouse.sources.catalog import STACKED_LOOKUPS, STAND_INS
@@ -60,7 +60,7 @@ def source_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> Da
     return spark.createDataFrame(arrow_table(SOURCE_COLUMNS[table], rows))
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows in ascending order, nulls first, with times in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()
     rows = [tuple(row.values()) for row in table.to_pylist()]

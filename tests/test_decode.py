@@ -31,7 +31,7 @@ READINGS = {
 def test_a_field_is_read_as_its_type_or_is_null(spark, data_type):
     texts = frame(spark, "text string", [(text,) for text in READINGS[data_type]])
     value = F.parse_json(F.format_string('{"field": %s}', "text"))
-    assert dict(rows_of(texts.withColumn("read", read_field(value, "field", data_type)))) == READINGS[data_type]
+    assert dict(rows_of(texts, "text", read_field(value, "field", data_type))) == READINGS[data_type]
 
 
 def test_every_message_gives_an_image_or_a_reason(spark):
@@ -53,7 +53,8 @@ def test_every_message_gives_an_image_or_a_reason(spark):
     messages = source_frame(spark, "bank_changes", [*feed, message(99, "audit", '{"after": {"id": 1}}')])
 
     outcomes = dict(rows_of(rejected_messages(messages), "msg_id", "reason"))
-    assert outcomes == {n: reason for n, reason in enumerate(reasons.values()) if reason} | {99: "other_topic"}
+    assert outcomes.pop(99) == "other_topic"
+    assert outcomes == {number: reason for number, reason in enumerate(reasons.values()) if reason}
     assert rows_of(images(messages), "msg_id") == [(0,), (1,), (2,)]
 
 

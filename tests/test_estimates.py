@@ -55,10 +55,10 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(transactions):
     result = rows_of(amount_quantiles(transactions))
     assert len(result) == len(groups)
     for week, txn_type, count, smallest, *estimates, largest in result:
-        amounts = groups[week, txn_type]
+        amounts, slack = groups[week, txn_type], count / 1000 + 1
         assert (count, smallest, largest) == (len(amounts), amounts[0], amounts[-1])
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            first, last, slack = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate), count / 1000 + 1
+            first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
@@ -76,7 +76,7 @@ def test_hot_keys_among_more_keys_than_the_sketch_can_hold(spark, awkward_bank):
     counts = Counter(rows_of(messages.dropna()))
     totals = Counter(topic for topic, _ in counts.elements())
 
-    reported = {(topic, key): (estimate, total) for topic, key, estimate, total in rows_of(hot_keys(messages))}
+    reported = {(topic, key): numbers for topic, key, *numbers in rows_of(hot_keys(messages))}
     required = {key for key, count in counts.items() if count >= max(10, totals[key[0]] / 1000)}
     assert len(required) > 100 and required <= set(reported)
     for key, (estimate, total) in reported.items():

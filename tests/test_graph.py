@@ -20,7 +20,8 @@ def test_roots_of_a_long_chain_and_of_circles(spark):
     chain = [(node, node - 1) for node in range(1, 150)]
     circling = [(200, 200), (201, 200), (300, 301), (301, 302), (302, 300), (303, 302)]
     roots = find_roots(frame(spark, "node int, parent int", chain + circling))
-    assert rows_of(roots) == [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in circling]
+    expected = [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in circling]
+    assert rows_of(roots) == expected
 
 
 def test_page_rank_with_sharded_links_equals_the_matrix_iteration(spark):

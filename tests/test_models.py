@@ -161,4 +161,5 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     )
     assert scored.count() == len(ordinary) + len(planted)
     highest = scored.orderBy(F.desc("anomaly_score")).limit(3)
-    assert rows_of(highest, "transaction_id", "main_reason") == [(1001, "amount"), (1002, "timing"), (1003, "payee")]
+    reasons = rows_of(highest, "transaction_id", "main_reason")
+    assert reasons == [(1001, "amount"), (1002, "timing"), (1003, "payee")]

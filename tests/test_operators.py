@@ -14,13 +14,15 @@ from tests.builders import at, frame, rows_of
 
 
 def test_null_is_the_greatest_value_and_a_key_like_any_other(spark):
-    rows = frame(spark, "key int, a int, b int", [(1, 9, 9), (1, None, 1), (1, None, 2), (None, 1, 1), (None, 2, 0)])
+    values = [(1, 9, 9), (1, None, 1), (1, None, 2), (None, 1, 1), (None, 2, 0)]
+    rows = frame(spark, "key int, a int, b int", values)
     assert rows_of(greatest_per_key(rows, ["key"], ["a", "b"])) == [(None, 2, 0), (1, None, 2)]
 
 
 def test_roll_up_tells_a_null_member_from_a_total(spark):
     rows = frame(spark, "region int, branch int, loans int", [(1, 1, 10), (1, None, 5), (None, 2, 1)])
-    totals = roll_up(rows, [], [["region"], ["branch"]], [F.sum("loans").alias("n")], "level", grand_total=True)
+    levels = [["region"], ["branch"]]
+    totals = roll_up(rows, [], levels, [F.sum("loans").alias("n")], "level", grand_total=True)
     assert rows_of(totals, "level", "region", "branch", "n") == [
         (0, None, None, 16),
         (1, None, None, 1),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from counthouse import Sources
 from counthouse.plans.profitability.fact import LoadReport, ProfitabilityFact
-from counthouse.plans.profitability.revenue import asset_revenue
+from counthouse.plans.profitability.revenue import asset_revenue, weighted_assets
 from counthouse.plans.profitability.staging import latest_delivery
 from counthouse.sql_definitions import sql_definition
 from tests.builders import rows_of, write_bank
@@ -16,8 +16,8 @@ MARCH, APRIL, MAY = date(2025, 3, 31), date(2025, 4, 30), date(2025, 5, 31)
 
 
 def margin(operation: int, product: int, day: date = MAY) -> dict:
-    amounts = {"vl_saldo_medio": 3600, "vl_margem": 5}
-    return {"num_operacao": operation, "c_produto": product, "dt_referencia": day, "c_nic": 1, "c_nuc": 1, **amounts}
+    values = {"c_nic": 1, "c_nuc": 1, "vl_saldo_medio": 3600, "vl_margem": 5}
+    return {"num_operacao": operation, "c_produto": product, "dt_referencia": day, **values}
 
 
 def weight(operation: str, product: str, day: date, value: float) -> dict:
@@ -32,13 +32,12 @@ def sources(spark, tmp_path) -> Sources:
         for code in (10, 1804, 80001804, 500101)
     ]
     ratio = {"list_name": "rentabilidade_be_param", "dt_processamento": MAY, "taxa_nvl_cap_proprio": 0.1}
-    fees = [
-        {"c_nuc": 1, "dt_processamento": APRIL, "c_mes": month, "c_produto": 10, "c_item": 1, "vl_comissao": 2}
-        for month in (202503, 202504)
-    ]
+    fee = {"c_nuc": 1, "dt_processamento": APRIL, "c_produto": 10, "c_item": 1, "vl_comissao": 2}
+    fees = [fee | {"c_mes": month} for month in (202503, 202504)]
+    margins = [margin(1, 10), margin(2, 10), margin(3, 1804), margin(4, 6867), margin(1, 10, APRIL)]
     bank = write_bank(
         tmp_path / "bank",
-        operacoes_margens_histo=[margin(1, 10), margin(2, 10), margin(3, 1804), margin(4, 6867), margin(1, 10, APRIL)],
+        operacoes_margens_histo=margins,
         rentabilidade_be_rwa_histo=[
             weight("1", "10", MAY, 0.5),
             weight("2", "10", date(2025, 5, 24), 9),
@@ -75,7 +74,8 @@ def test_a_load_reports_a_missing_ratio_and_repeated_keys_and_goes_on(spark, tmp
     fact = ProfitabilityFact(spark, tmp_path / "fact")
     assert fact.load(sources, APRIL) == LoadReport(parameter_rows=0, repeated_keys=1)
     assert "0 capital ratios" in caplog.text
-    assert rows_of(fact.read(), "cod_anomes", "mrg_fin_act", "mrg_comissao") == [(202503, 0, 2), (202504, 0, 2)]
+    booked = rows_of(fact.read(), "cod_anomes", "mrg_fin_act", "mrg_comissao")
+    assert booked == [(202503, 0, 2), (202504, 0, 2)]
 
 
 def test_backfills_in_ranges_with_a_stop_and_a_reload_give_the_whole_fact(spark, tmp_path, awkward_bank):
@@ -87,3 +87,11 @@ def test_backfills_in_ranges_with_a_stop_and_a_reload_give_the_whole_fact(spark,
     fact.backfill(sources, between=(MARCH, date(2025, 12, 31)))
     fact.load(sources, MAY)
     assert_matches_sql(fact.read(), sql_definition("profitability_backfill"), awkward_bank)
+
+
+def test_a_single_fallback_books_each_asset_once_per_capital_ratio(spark, awkward_bank):
+    sources = Sources(spark, awkward_bank)
+    ratios = sources.lookup("rentabilidade_be_param").where(F.col("dt_processamento") == MAY).count()
+    booked_once = weighted_assets(sources, [MAY]).count() * ratios
+    assert asset_revenue(sources, [MAY], single_fallback=True).count() == booked_once
+    assert asset_revenue(sources, [MAY]).count() > booked_once

@@ -18,7 +18,8 @@ def skewed(spark, set_conf) -> DataFrame:
     set_conf("spark.sql.shuffle.partitions", 40)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    return spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v")
+    rows = spark.range(90_000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v")
 
 
 def test_only_the_large_group_is_hot(skewed):

@@ -1,4 +1,6 @@
+from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +9,7 @@ from counthouse import Sources
 from counthouse.sources.jdbc import Database
 from counthouse.sources.kafka import as_messages
 from counthouse.sources.schemas import LOOKUPS, MESSAGES
-from counthouse.workspace import materialize, shared_folder
+from counthouse.workspace import materialize, shared_folder, short_lived_work
 from tests.builders import arrow_table, at, frame, rows_of
 
 
@@ -36,7 +38,7 @@ def test_a_database_table_is_read_in_ranges_of_its_ids():
     database.operational("accounts")
 
     request = session.read.jdbc.call_args.kwargs
-    assert [request[name] for name in ("column", "lowerBound", "upperBound", "numPartitions")] == ["id", 5, 900, 4]
+    assert request.items() >= {"column": "id", "lowerBound": 5, "upperBound": 900, "numPartitions": 4}.items()
     assert "balance decimal(18,2)" in request["properties"]["customSchema"]
     assert "made-up" not in repr(database)
 
@@ -46,6 +48,17 @@ def test_work_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_work_removes_its_own_tables_and_no_others(spark):
+    def work_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = work_file()
+    with short_lived_work():
+        within = work_file()
+        assert within.exists()
+    assert (before.exists(), within.exists(), work_file().exists()) == (True, False, True)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.sparkContext.master = "yarn"

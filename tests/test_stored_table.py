@@ -100,3 +100,12 @@ def test_untouched_partitions_keep_their_files(spark, tmp_path):
     april_files = table.read({("2025-04-30",)}).inputFiles()
     delete_insert(table, frame(spark, SCHEMA, [(MAY, 1, "x")]), KEY)
     assert april_files and set(april_files) < set(table.read().inputFiles())
+
+
+def test_consolidation_rewrites_only_scattered_partitions(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ["day"])
+    for batch, day in enumerate([APRIL, APRIL, MAY, MAY, MAY]):
+        table.append(frame(spark, SCHEMA, [(day, batch, "x")]), notes={"batch": batch})
+    before = rows_of(table.read())
+    table.consolidate(most_folders=2)
+    assert (rows_of(table.read()), len(table.read().inputFiles()), table.notes) == (before, 3, {"batch": 4})

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from counthouse import Sources, StoredTable
+from counthouse import Sources
 from counthouse.sql_definitions import sql_definition
 from counthouse.streaming.account_mirror import AccountMirror
 from counthouse.streaming.account_sessions import AccountSessions
@@ -65,7 +65,7 @@ def test_shuffled_batches_with_a_stop_at_every_table(spark, tmp_path, name):
 
     batches = (rows[start::4] for start in range(4))
     deliver(tmp_path, table, next(batches))
-    for stored in (value for value in vars(job).values() if isinstance(value, StoredTable)):
+    for stored in job.tables:
         catch_up()
         deliver(tmp_path, table, next(batches))
         with stopped_before_publishing(stored):
