@@ -25,6 +25,7 @@ from counthouse.streaming.account_sessions import AccountSessions
 from counthouse.streaming.account_snapshots import AccountSnapshots
 from counthouse.streaming.hourly_totals import HourlyTotals
 from counthouse.streaming.pass_through import PassThroughTransfers
+from counthouse.streaming.quarantine import Quarantine
 from counthouse.streaming.settlement_times import SettlementTimes
 from counthouse.streaming.velocity_alerts import VelocityAlerts
 
@@ -32,6 +33,7 @@ MESSAGE_JOBS = {
     "account-mirror": AccountMirror,
     "account-snapshots": AccountSnapshots,
     "hourly-totals": HourlyTotals,
+    "quarantine": Quarantine,
     "settlement-times": SettlementTimes,
 }
 TRANSACTION_JOBS = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counthouse.functions.money import or_zero, ratio
-from counthouse.operators.skew import join_lookup
+from counthouse.operators.skew import join_lookup, shuffle_partitions
 from counthouse.workspace import materialize
 
 JOINS_PER_PLAN = 8
@@ -97,11 +97,14 @@ def page_rank(
     """
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, sent)")
     nodes = materialize(
-        ends.groupBy("node").agg(
-            F.sum("sent").alias("sent"), F.ceil(F.count("sent") / links_per_shard).alias("shards")
-        )
+        ends.groupBy("node")
+        .agg(F.sum("sent").alias("sent"), F.count("sent").alias("links"))
+        .withColumn("shards", F.ceil(F.col("links") / links_per_shard))
     )
-    node_count = max(nodes.count(), 1)
+    node_count, link_count = nodes.agg(F.count("*"), F.sum("links")).first()
+    if not node_count:
+        return nodes.selectExpr("node", "0D AS score")
+    partitions = min(link_count // links_per_shard + 1, shuffle_partitions(edges))
     links = (
         edges.withColumnRenamed("source", "node")
         .join(nodes, "node")
@@ -111,7 +114,7 @@ def page_rank(
             "target",
             ratio("weight", "sent").alias("share"),
         )
-        .repartition("node", "shard")
+        .repartition(partitions, "node", "shard")
         .sortWithinPartitions("node", "shard")
         .persist()
     )

@@ -10,18 +10,20 @@ HOT_GROUP_ROWS = 20_000
 BROADCAST_ROWS = 100_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of the largest groups, or None if all are small.
 
     It names at most as many groups as there are shuffle partitions. Every other group is then
     small or no larger than an average partition, so a single task can take it.
     """
-    settings = rows.sparkSession.conf
-    least_rows = int(settings.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
-    most_groups = int(settings.get("spark.sql.shuffle.partitions"))
+    least_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
     group = F.xxhash64(*keys)
     sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") >= least_rows)
-    largest = sizes.orderBy(F.desc("count")).limit(most_groups).collect()
+    largest = sizes.orderBy(F.desc("count")).limit(shuffle_partitions(rows)).collect()
     return group.isin([row.group for row in largest]) if largest else None
 
 

@@ -2,11 +2,14 @@ from datetime import date
 
 import pytest
 
+from counthouse import Sources
 from counthouse.cli import main
+from counthouse.plans.feed.monitoring import rejected_messages
 from counthouse.plans.lending.indicator import BorrowerIndicator
 from counthouse.plans.profitability.fact import ProfitabilityFact
 from counthouse.plans.warehouse.platform import Platform
 from counthouse.sql_definitions import sql_definition
+from counthouse.streaming.quarantine import Quarantine
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
 
@@ -44,3 +47,10 @@ def test_the_monthly_jobs_load_the_given_date(spark, tmp_path, awkward_bank):
         main([job, "--sources", awkward_bank, "--store", str(tmp_path), "--date", str(APRIL)])
     assert BorrowerIndicator(spark, tmp_path / "indicator").detail.partitions() == {(str(APRIL),)}
     assert ProfitabilityFact(spark, tmp_path / "profitability").table.partitions() == {(str(APRIL),)}
+
+
+def test_a_stream_that_is_started_again_repeats_nothing(spark, tmp_path, awkward_bank):
+    for _ in range(2):
+        main(["stream", "quarantine", "--sources", awkward_bank, "--store", str(tmp_path)])
+    quarantined = Quarantine(spark, tmp_path / "streams" / "quarantine").result()
+    assert rows_of(quarantined) == rows_of(rejected_messages(Sources(spark, awkward_bank).messages()))

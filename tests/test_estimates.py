@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from counthouse import Sources
 from counthouse.plans.estimates.distinct_counts import ActivitySketches, borrowers_by_level
 from counthouse.plans.estimates.distributions import amount_quantiles, hot_keys
+from counthouse.sql_definitions import sql_definition
 from tests.builders import rows_of, source_frame
 from tests.comparison import run_sql
 
@@ -87,15 +88,8 @@ def test_hot_keys_among_more_keys_than_the_sketch_can_hold(spark, awkward_bank):
 @pytest.mark.parametrize("bank", ["awkward_bank", "larger_bank"])
 def test_borrowers_by_level(request, spark, bank):
     data_dir = request.getfixturevalue(bank)
-    placed = """
-        SELECT DISTINCT c_nic, date_trunc('quarter', l.dt_processamento)::DATE AS quarter_start,
-               c_rede, c_regiao, c_area, b.c_orgao_resp
-        FROM operacoes_credito_cp_histo l JOIN nuc_histo u USING (c_nuc, dt_processamento)
-        JOIN lookup_lists b ON list_name = 'l_orgao' AND b.c_orgao_resp = u.c_orgao_resp
-        WHERE c_nic IS NOT NULL
-    """
     borrowers = defaultdict(set)
-    for row in run_sql(placed, data_dir).to_pylist():
+    for row in run_sql(sql_definition("placed_borrowers"), data_dir).to_pylist():
         person, quarter, *path = row.values()
         for level in (1, 2, 3, 4):
             borrowers[quarter, level, *path[:level], *[None] * (4 - level)].add(person)
