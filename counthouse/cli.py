@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counthouse.plans.feed.compaction import compact_landing
 from counthouse.plans.feed.decode import TOPICS
-from counthouse.plans.lending.indicator import BorrowerIndicator
-from counthouse.plans.profitability.fact import ProfitabilityFact
 from counthouse.plans.quality.marts import check_marts
-from counthouse.plans.warehouse.platform import Platform
 from counthouse.registry import available_queries
 from counthouse.session import build_session
 from counthouse.sources.catalog import Sources
 from counthouse.sources.jdbc import Database
 from counthouse.sources.kafka import read_topics
 from counthouse.sources.schemas import OPERATIONAL
+from counthouse.store import Store
 from counthouse.streaming.account_mirror import AccountMirror
 from counthouse.streaming.account_sessions import AccountSessions
 from counthouse.streaming.account_snapshots import AccountSnapshots
@@ -73,64 +71,67 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     query = available_queries()[args.name]
     if args.date and "day" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} takes no date")
-    result = query(spark, args.sources, **({"day": args.date} if args.date else {}))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(query(spark, args.sources, **({"day": args.date} if args.date else {})), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement on the stored tables."""
+    Store(spark, args.store).create_views()
+    _deliver(spark.sql(args.statement), args)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the change feed in Parquet files."""
-    landing = Platform(spark, args.store).landing
+    landing = Store(spark, args.store).platform.landing
     landing.land_changes(_message_stream(spark, args), every=args.every).awaitTermination()
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Land a full extract of the operational tables."""
     source = Database(spark, args.jdbc) if args.jdbc else Sources(spark, args.sources)
-    written = Platform(spark, args.store).landing.land_extract(source, list(OPERATIONAL), _run_time(args))
+    landing = Store(spark, args.store).platform.landing
+    written = landing.land_extract(source, list(OPERATIONAL), _run_time(args))
     print("Extracted:", ", ".join(written) or "nothing")
 
 
 def _load_raw(spark: SparkSession, args: Namespace) -> None:
     """Load new landing files into the raw tables."""
-    platform = Platform(spark, args.store)
+    platform = Store(spark, args.store).platform
     platform.raw.load(platform.landing, every=args.every).awaitTermination()
 
 
 def _unloaded(spark: SparkSession, args: Namespace) -> None:
     """Show the landing files that have given the raw tables no record."""
-    platform = Platform(spark, args.store)
+    platform = Store(spark, args.store).platform
     platform.raw.unloaded_files(platform.landing).show(truncate=False)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the landed changes into an archive of large files."""
-    platform = Platform(spark, args.store)
+    platform = Store(spark, args.store).platform
     compact_landing(platform.landing, platform.archive, args.since).show()
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
     """Update the snapshots, the dimensions and the transaction fact from the raw tables."""
-    platform = Platform(spark, args.store)
+    platform = Store(spark, args.store).platform
     platform.warehouse.run(platform.raw.read(), _run_time(args), args.nightly)
 
 
 def _check_marts(spark: SparkSession, args: Namespace) -> int:
     """Run the marts' column tests, and exit with 1 if any fails."""
-    return 0 if check_marts(Platform(spark, args.store).warehouse).passed else 1
+    return 0 if check_marts(Store(spark, args.store).platform.warehouse).passed else 1
 
 
 def _indicator(spark: SparkSession, args: Namespace) -> None:
     """Update the borrower-profile indicator, by default for every month-end."""
-    indicator = BorrowerIndicator(spark, f"{args.store}/indicator")
+    indicator = Store(spark, args.store).indicator
     indicator.run(Sources(spark, args.sources), [args.date] if args.date else None)
 
 
 def _profitability(spark: SparkSession, args: Namespace) -> None:
     """Update the profitability fact, by default for every month-end."""
-    fact, sources = ProfitabilityFact(spark, f"{args.store}/profitability"), Sources(spark, args.sources)
+    fact, sources = Store(spark, args.store).profitability, Sources(spark, args.sources)
     if args.date:
         fact.load(sources, args.date)
     else:
@@ -145,7 +146,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job, stream = TRANSACTION_JOBS[args.job], Sources(spark, args.sources).transaction_stream()
     else:
         raise SystemExit(f"{args.job} reads the transaction table and needs --sources")
-    job(spark, f"{args.store}/streams/{args.job}").start(stream, args.every).awaitTermination()
+    folder = Store(spark, args.store).stream_folder(args.job)
+    job(spark, folder).start(stream, args.every).awaitTermination()
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
 
 
 def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -175,6 +184,7 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.")
     query = command("query", _query, ["--sources"], ["--date", "--output"])
     query.add_argument("name", choices=available_queries(), metavar="NAME")
+    command("sql", _sql, ["--store"], ["--output"]).add_argument("statement")
     command("land", _land, ["--sources|--kafka", "--store"], ["--every"])
     command("extract", _extract, ["--sources|--jdbc", "--store"], ["--run-time"])
     command("load-raw", _load_raw, ["--store"], ["--every"])

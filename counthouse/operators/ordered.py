@@ -35,6 +35,8 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
         """Many groups, of which a few may be hot. Reads `rows` more than once."""
+        if not keys:
+            return cls.of_few(rows, keys, order)
         hot = in_hot_group(rows, keys)
         if hot is None:
             return cls(rows, keys, order, is_sliced=False)

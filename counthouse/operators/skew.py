@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 HOT_GROUP_ROWS_SETTING = "spark.counthouse.hotGroupRows"
 HOT_GROUP_ROWS = 20_000
+SAMPLED_HOT_GROUP_ROWS = 200
 BROADCAST_ROWS = 100_000
 
 
@@ -18,11 +19,14 @@ def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of the largest groups, or None if all are small.
 
     It names at most as many groups as there are shuffle partitions. Every other group is then
-    small or no larger than an average partition, so a single task can take it.
+    small or no larger than an average partition, so a single task can take it. Sizes are judged
+    from a sample, which decides only the route that a group takes and never a result.
     """
     least_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
+    least_sampled = min(least_rows, SAMPLED_HOT_GROUP_ROWS)
     group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") >= least_rows)
+    sample = rows.select(*keys).sample(least_sampled / least_rows, seed=0)
+    sizes = sample.groupBy(group.alias("group")).count().where(F.col("count") >= least_sampled)
     largest = sizes.orderBy(F.desc("count")).limit(shuffle_partitions(rows)).collect()
     return group.isin([row.group for row in largest]) if largest else None
 

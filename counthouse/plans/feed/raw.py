@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from counthouse.plans.feed.decode import TOPIC_PREFIX, images
 from counthouse.plans.feed.landing import LANDED_CHANGE, LandingArea
 from counthouse.sources.catalog import FILES_PER_BATCH
+from counthouse.sources.folder import Folder
 from counthouse.sources.schemas import OPERATIONAL, Columns, ddl
 from counthouse.streaming.job import start
 
@@ -65,6 +66,9 @@ class RawTables:
         sink = _raw_records(files, self.tables).writeStream.format("parquet").option("path", self.path)
         return start(sink.partitionBy("table_name", "load_date"), f"{self.path}/_checkpoint", every)
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).has("_spark_metadata")
+
     def read(self) -> DataFrame:
         """All raw records. Filters on `table_name` and `load_date` skip whole folders."""
         return self.spark.read.schema(ddl(RAW_RECORD)).parquet(self.path)

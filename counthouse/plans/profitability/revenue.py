@@ -100,8 +100,8 @@ def with_allocated_capital(assets: DataFrame, parameters: DataFrame) -> DataFram
     A row comes once per parameter row of its date: none loses the assets and two double them.
     """
     ratios = parameters.withColumnRenamed("dt_processamento", "dt_referencia")
-    yearly = F.col("vl_saldo_medio") * F.col("taxa_nvl_cap_proprio") * F.col("vl_rw_rent")
-    monthly = yearly.cast("double") / DAYS_PER_YEAR * F.dayofmonth(F.last_day("dt_referencia"))
+    yearly = F.col("vl_saldo_medio").cast("double") * F.col("taxa_nvl_cap_proprio") * F.col("vl_rw_rent")
+    monthly = yearly / DAYS_PER_YEAR * F.dayofmonth(F.last_day("dt_referencia"))
     capital = F.when(F.col("c_produto") == CAPITAL_FREE_PRODUCT, 0.0).otherwise(monthly)
     return (
         assets.fillna({"c_mes_rw": NO_WEIGHT_MONTH, "vl_rw_rent": DEFAULT_WEIGHT})

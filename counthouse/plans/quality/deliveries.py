@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counthouse.functions.columns import differs
 from counthouse.functions.dates import NO_DATE
 from counthouse.functions.money import or_zero, total
+from counthouse.operators.asof import join_as_of
 from counthouse.operators.union import union_all
 from counthouse.sources.catalog import Sources
 
@@ -51,6 +53,22 @@ def dates_without_one_parameter(margins: DataFrame, parameters: DataFrame) -> Da
     )
 
 
+def dates_without_weights(margins: DataFrame, weights: DataFrame) -> DataFrame:
+    """Reporting dates for which no risk weights were delivered, with the last delivery before.
+
+    Weights count only on their own date. A delivery that is dated a few days early is therefore
+    not used at all, and every asset of that date falls back to a prior or the default weight.
+    """
+    dates = margins.where(F.isnotnull("dt_referencia")).groupBy("dt_referencia")
+    reported = dates.agg(F.count("*").alias("margin_rows"))
+    deliveries = weights.select(F.col("dt_processamento").alias("last_delivery")).distinct()
+    return (
+        join_as_of(reported, deliveries, keys=[], row_time="dt_referencia", event_time="last_delivery")
+        .withColumn("days_old", F.datediff("dt_referencia", "last_delivery"))
+        .where(differs("last_delivery", "dt_referencia"))
+    )
+
+
 def column_profile(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Nulls, placeholder dates, different values and the commonest one's count, per column and `by`.
 

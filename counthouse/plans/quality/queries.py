@@ -44,6 +44,12 @@ def dq_single_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.dates_without_one_parameter(sources.margins(), parameters)
 
 
+def dq_weight_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting dates without a risk-weight delivery of that very day."""
+    sources = Sources(spark, data_dir)
+    return deliveries.dates_without_weights(sources.margins(), sources.risk_weights())
+
+
 def dq_profitability_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of date, client unit and product that the profitability fact repeats."""
     return repeated_fact_keys(fact_rows(Sources(spark, data_dir)))

@@ -12,6 +12,11 @@ def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.statement_lines(Sources(spark, data_dir).transactions())
 
 
+def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed transactions that repeat an identical one within a minute, as candidates for reversal."""
+    return statements.repeated_orders(Sources(spark, data_dir).transactions())
+
+
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's accounts, balance, money flows, last activity and dormancy."""
     bank = Sources(spark, data_dir)

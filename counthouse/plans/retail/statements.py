@@ -1,4 +1,6 @@
-"""Account statements."""
+"""Account statements, and the bookings that should not be on them."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +32,26 @@ def statement_lines(transactions: DataFrame) -> DataFrame:
     )
     lines = ledgers.with_running_sums({"line_no": F.lit(1), "running_net": "signed_amount"})
     return lines.to_frame().withColumn("running_net", F.col("running_net").cast(MONEY_TOTAL))
+
+
+def repeated_orders(transactions: DataFrame, within: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """Completed transactions that repeat the account's last identical one `within` a short time.
+
+    These are probably one order that was submitted twice. Each is listed once, with the one just
+    before it, so a burst of repeats gives a chain and not every pair.
+    """
+    order = ["account_id", "txn_type", "amount", "related_account_id"]
+    timed = transactions.where(is_completed() & F.isnotnull("created_at"))
+    identical = OrderedGroups.of(timed, order, ["created_at", "id"])
+    return (
+        identical.with_previous("before", F.struct("id", "created_at"))
+        .to_frame()
+        .where(F.col("created_at") <= F.col("before.created_at") + within)
+        .selectExpr(
+            "id AS transaction_id",
+            *order,
+            "created_at",
+            "before.id AS repeated_id",
+            "before.created_at AS repeated_at",
+        )
+    )

@@ -37,6 +37,9 @@ class Folder:
         while files.hasNext():
             yield files.next().getLen()
 
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._resolve(name))
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
         if self.has(name):

@@ -107,7 +107,7 @@ class AwkwardBank:
             "rentabilidade_be_rwa_histo": self._rows(
                 600,
                 num_operacao=["1", "2", "3", "01", "5001011", "5001012", "50010175001012"],
-                dt_processamento=DATES,
+                dt_processamento=[date(2024, 12, 24), *DATES[2:]],
                 c_mes=[202503, 202505],
                 c_produto=["1", " 1 ", "1.0", "N/D", "1804", "80001804", "500101", "500101", "500101 "],
                 c_nic=PERSONS[:3],

@@ -32,6 +32,12 @@ SOURCE_COLUMNS = {name: columns for name, columns in TABLES.items() if name not
     | {name: data_type for columns in LOOKUPS.values() for name, data_type in columns.items()}
 }
 
+# Settings that send a handful of rows down the route for hot keys, in several slices.
+HOT_GROUP_SETTINGS = {
+    "spark.counthouse.hotGroupRows": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

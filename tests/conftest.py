@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from counthouse import build_session
 from tests.awkward_bank import AwkwardBank
-from tests.builders import write_bank
+from tests.builders import HOT_GROUP_SETTINGS, write_bank
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -18,7 +18,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "counthouse-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "3g",
+            # Jobs this short end before the optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -48,9 +50,8 @@ def set_conf(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def small_groups_are_hot(set_conf) -> None:
-    """Makes a handful of rows take the route that is meant for hot keys, in several slices."""
-    set_conf("spark.counthouse.hotGroupRows", 3)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in HOT_GROUP_SETTINGS.items():
+        set_conf(name, value)
 
 
 @pytest.fixture(scope="session")

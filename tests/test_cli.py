@@ -7,7 +7,6 @@ from counthouse.cli import main
 from counthouse.plans.feed.monitoring import rejected_messages
 from counthouse.plans.lending.indicator import BorrowerIndicator
 from counthouse.plans.profitability.fact import ProfitabilityFact
-from counthouse.plans.warehouse.platform import Platform
 from counthouse.sql_definitions import sql_definition
 from counthouse.streaming.quarantine import Quarantine
 from tests.builders import rows_of
@@ -38,10 +37,16 @@ def test_the_layers_run_one_by_one(spark, tmp_path, awkward_bank):
     main(["warehouse", "--nightly", *store])
     assert main(["check-marts", *store]) == 1
 
-    dimension = Platform(spark, tmp_path).warehouse.read("dim_accounts")
+    main(["sql", "SELECT * FROM dim_accounts", *store, "--output", str(tmp_path / "result")])
+    dimension = spark.read.parquet(str(tmp_path / "result"))
     assert_matches_sql(dimension, sql_definition("dim_accounts_refresh"), awkward_bank)
 
 
+def test_upkeep_of_an_empty_store_does_nothing(spark, tmp_path):
+    for command in ("load-raw", "unloaded", "compact", "warehouse", "check-marts"):
+        assert main([command, "--store", str(tmp_path)]) == 0
+
+
 def test_the_monthly_jobs_load_the_given_date(spark, tmp_path, awkward_bank):
     for job in ("indicator", "profitability"):
         main([job, "--sources", awkward_bank, "--store", str(tmp_path), "--date", str(APRIL)])

@@ -1,9 +1,13 @@
 """Every query gives what its plain-SQL definition says, on ordinary and on awkward data."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from counthouse.registry import available_queries
 from counthouse.sql_definitions import definitions, sql_definition
+from tests.builders import HOT_GROUP_SETTINGS
 from tests.comparison import assert_matches_sql
 
 QUERIES = available_queries()
@@ -13,17 +17,39 @@ DEFINED = [name for name in QUERIES if name in definitions()]
 FREELY_NUMBERED = ("credit_ops_recent", "credit_ops_enriched", "borrower_detail_load")
 
 
-def compare(spark, name: str, data_dir: str) -> int:
+def compare(spark: SparkSession, name: str, data_dir: str) -> int:
     ignoring = ["id"] if name in FREELY_NUMBERED else []
     return assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir, ignoring)
 
 
+def compare_selected(request, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """Small queries leave most cores idle, so they run side by side; streams run one at a time."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        return {
+            name: (streams if name.startswith("stream_") else batches).submit(compare, spark, name, data_dir)
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, sample_bank) -> dict[str, Future]:
+    return compare_selected(request, spark, sample_bank)
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_bank) -> dict[str, Future]:
+    session = spark.newSession()
+    for name, value in HOT_GROUP_SETTINGS.items():
+        session.conf.set(name, value)
+    return compare_selected(request, session, awkward_bank)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_bank(spark, sample_bank, name):
-    assert compare(spark, name, sample_bank) > 0
+def test_on_the_sample_bank(sample_comparisons, name):
+    assert sample_comparisons[name].result() > 0
 
 
-@pytest.mark.usefixtures("small_groups_are_hot")
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_hot_groups(spark, awkward_bank, name):
-    assert compare(spark, name, awkward_bank) > 0
+def test_on_awkward_rows_with_hot_groups(awkward_comparisons, name):
+    assert awkward_comparisons[name].result() > 0
