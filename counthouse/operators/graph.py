@@ -51,7 +51,10 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select(
         F.explode(F.array("source", "target")).alias("node"), F.least(source, target).alias("offer")
     )
-    return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("representative")))
+    chosen = offers.groupBy("node").agg(F.min("offer")["node"].alias("neighbour"))
+    # Going on to the neighbour's own choice costs a join of the nodes and saves passes over the edges.
+    onward = chosen.selectExpr("node AS neighbour", "neighbour AS representative")
+    return materialize(join_lookup(chosen, onward, "neighbour").drop("neighbour"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

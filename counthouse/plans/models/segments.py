@@ -1,7 +1,8 @@
 """Customer segments by the way accounts are used: k-means."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from counthouse.functions.money import ratio
 from counthouse.functions.transactions import DEPOSIT, TRANSFER, is_completed, is_type
 from counthouse.plans.models.features import feature_vector
 from counthouse.plans.retail.customers import account_owners
-from counthouse.workspace import materialize
+from counthouse.workspace import materialize, run_together
+
+STARTS = 4
 
 
 def usage(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -42,15 +45,20 @@ def with_segment(customer_usage: DataFrame, segments: int = 4, seed: int = 1) ->
     """Add a `segment` from 0 to each row of `usage`.
 
     Counts and amounts enter as logarithms, so that a few very busy customers do not get a segment
-    to themselves, and all four measures are scaled to weigh the same.
+    to themselves, and all four measures are scaled to weigh the same. Where k-means ends depends
+    on where it starts, so the tightest of several fits is kept.
     """
     customers = materialize(customer_usage)
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     measures = [F.log("transaction_count"), F.log("mean_amount"), "deposit_share", "transfer_share"]
-    points = customers.withColumn("measures", feature_vector(measures))
-    stages = [
-        StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=seed),
-    ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*customers.columns, "segment")
+    measured = customers.withColumn("measures", feature_vector(measures))
+    scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
+    points = scaler.fit(measured).transform(measured)
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, maxIter=100, tol=0.005, seed=seed + start).fit(points)
+
+    fits = run_together(points.sparkSession, *(partial(fit, start) for start in range(STARTS)))
+    tightest = min(fits, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).select(*customers.columns, F.col("prediction").alias("segment"))

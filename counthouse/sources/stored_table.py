@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
@@ -102,6 +103,10 @@ class StoredTable:
         """The partitions that hold data."""
         return {_partition_of(name) for name in self._current().folders}
 
+    def partitions_from(self, day: date) -> set[Partition]:
+        """Of a table partitioned by one date, all partitions but those before `day`."""
+        return {(value,) for (value,) in self.partitions() if value is None or value >= day.isoformat()}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to; there is at most one per folder."""
         values = [F.col(name).cast("string") for name in self.partition_by]

@@ -61,8 +61,7 @@ class AccountSessions(StreamJob):
             reach_from.alias("reach_from"), (F.max("last_at") + self.gap).alias("reach_to")
         )
         return (
-            self.sessions.read()
-            .where(F.col("ended_on") >= F.lit(first_day))
+            self.sessions.read(self.sessions.partitions_from(first_day))
             .join(reach, "account_id")
             .where("last_at >= reach_from AND first_at <= reach_to")
             .select(*SESSION)

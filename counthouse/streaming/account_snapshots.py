@@ -43,15 +43,15 @@ class AccountSnapshots(StreamJob):
             self._replay(batch, first_run)
 
     def _restage(self, batch: MicroBatch, first_run: date) -> None:
-        reopened = _not_closed_before(self.staged, first_run)
+        reopened = self.staged.partitions_from(first_run)
         seen = batch.rows.unionByName(self.staged.read_like(batch.rows, reopened))
         best = greatest_per_key(seen, [ACCOUNTS.key, "valid_from"], ["precedence"])
         _replace(self.staged, reopened, build_versions(best, ACCOUNTS.key, ["precedence"]), batch)
 
     def _replay(self, batch: MicroBatch, first_run: date) -> None:
-        reopened = _not_closed_before(self.snapshot, first_run)
+        reopened = self.snapshot.partitions_from(first_run)
         is_replayed = F.col("valid_from") >= midnight(first_run)
-        staged = self.staged.read(_not_closed_before(self.staged, first_run))
+        staged = self.staged.read(self.staged.partitions_from(first_run))
         replayed = staged.where(is_replayed).select(*ACCOUNTS.columns, "valid_from")
         in_force = self.snapshot.read_like(replayed, reopened).where(~is_replayed)
         # Staging has settled which record each run sees, so a later run always has precedence.
@@ -65,10 +65,6 @@ class AccountSnapshots(StreamJob):
         return versions.select(key, "valid_from", *values, "valid_to", "updated_at", "scd_id")
 
 
-def _not_closed_before(table: StoredTable, day: date) -> set[Partition]:
-    return {(closed,) for (closed,) in table.partitions() if not closed or closed >= day.isoformat()}
-
-
 def _replace(
     table: StoredTable, partitions: set[Partition], versions: DataFrame, batch: MicroBatch
 ) -> None:

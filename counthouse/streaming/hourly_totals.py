@@ -34,7 +34,7 @@ class HourlyTotals(StreamJob):
         if not batch.is_new_to(self.counted):
             return
         known = self.counted.read_like(batch.rows, self.counted.partitions_of(batch.rows))
-        new = batch.rows.subtract(known)
+        new = batch.rows.subtract(batch.related(known, "id"))
         if batch.is_new_to(self.totals):
             self.totals.overwrite(self._totals_with(new), batch.notes)
         self.counted.append(new, batch.notes)

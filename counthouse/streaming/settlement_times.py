@@ -11,6 +11,7 @@ from counthouse.operators.upsert import merge
 from counthouse.plans.feed.decode import table_changes
 from counthouse.plans.feed.replay import LOG_ORDER
 from counthouse.streaming.job import MicroBatch, StreamJob
+from counthouse.workspace import materialize
 
 DELETED = "DELETED"
 
@@ -41,20 +42,17 @@ class SettlementTimes(StreamJob):
             self.statuses.append(batch.rows, batch.notes)
         if batch.is_new_to(self.settlements):
             nearby = self.statuses.read(self.statuses.partitions_of(batch.rows))
-            mentioned = batch.rows.select("id").distinct()
-            settled = _settlements(nearby, mentioned).withColumn("bucket", id_bucket("transaction_id"))
+            settled = _settlements(materialize(batch.related(nearby, "id")))
             merge(self.settlements, settled, ["transaction_id"], notes=batch.notes)
 
     def result(self) -> DataFrame:
         return self.settlements.read().drop("bucket")
 
 
-def _settlements(statuses: DataFrame, transactions: DataFrame) -> DataFrame:
+def _settlements(statuses: DataFrame) -> DataFrame:
     is_pending = F.col("status") == PENDING
-    waiting = (
-        first_per_key(statuses.where(is_pending), ["id"], LOG_ORDER)
-        .join(transactions, "id", "left_semi")
-        .selectExpr("id", "lsn AS pending_lsn", "committed_at AS pending_at")
+    waiting = first_per_key(statuses.where(is_pending), ["id"], LOG_ORDER).selectExpr(
+        "id", "bucket", "lsn AS pending_lsn", "committed_at AS pending_at"
     )
     later = join_lookup(statuses.where(~is_pending), waiting, "id").where("lsn > pending_lsn")
     first = F.min_by(F.struct("status", "committed_at"), F.struct(*LOG_ORDER))
@@ -65,4 +63,5 @@ def _settlements(statuses: DataFrame, transactions: DataFrame) -> DataFrame:
         F.coalesce("status", F.lit(PENDING)).alias("outcome"),
         F.col("committed_at").alias("resolved_at"),
         (F.unix_millis("committed_at") - F.unix_millis("pending_at")).alias("wait_ms"),
+        "bucket",
     )

@@ -51,7 +51,7 @@ class VelocityAlerts(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         # `quarters` is published last, so a second attempt does not find the batch in it.
         if batch.is_new_to(self.alerts):
-            periods = materialize(self._changed_alerts(batch.rows))
+            periods = materialize(self._changed_alerts(batch))
             merge(
                 self.alerts,
                 periods.where(F.isnotnull("reason")),
@@ -62,10 +62,11 @@ class VelocityAlerts(StreamJob):
         if batch.is_new_to(self.quarters):
             self.quarters.append(batch.rows, batch.notes)
 
-    def _changed_alerts(self, new: DataFrame) -> DataFrame:
+    def _changed_alerts(self, batch: MicroBatch) -> DataFrame:
         """The batch's periods that have an alert now, or had one and now have no `reason`."""
+        new = batch.rows
         days = new.select(days_around("quarter", timedelta(hours=1)).alias("day"))
-        stored = self.quarters.read_like(new, self.quarters.partitions_of(days))
+        stored = batch.related(self.quarters.read_like(new, self.quarters.partitions_of(days)), "account_id")
         was_known = F.col("was_known")
         return (
             new.withColumn("was_known", F.lit(False))

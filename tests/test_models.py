@@ -69,7 +69,9 @@ def test_delinquency_scores_rank_and_are_calibrated_without_seeing_the_future(ba
     assert_same_rows(rows_of(blind.drop("went_bad")), rows_of(result.drop("went_bad")))
 
 
-def test_estimated_weights_beat_the_mean_without_seeing_the_delivery(bank):
+@pytest.mark.parametrize("data", ["sample_bank", "larger_bank"])
+def test_estimated_weights_beat_the_mean_without_seeing_the_delivery(request, spark, data):
+    bank = Sources(spark, request.getfixturevalue(data))
     result = risk_weights.estimate_weights(bank.margins(), bank.risk_weights(), REPORTING_DATE)
     known = result.toPandas().dropna()
     error = (known.predicted_weight - known.actual_weight).abs().mean()
@@ -80,8 +82,9 @@ def test_estimated_weights_beat_the_mean_without_seeing_the_delivery(bank):
     assert_same_rows(rows_of(blind.drop("actual_weight")), rows_of(result.drop("actual_weight")))
 
 
-def test_segments_are_tight_and_hold_their_nearest_customers(spark, larger_bank):
-    customers = queries.customer_segments(spark, larger_bank).toPandas()
+@pytest.mark.parametrize("data", ["sample_bank", "larger_bank"])
+def test_segments_are_tight_and_hold_their_nearest_customers(request, spark, data):
+    customers = queries.customer_segments(spark, request.getfixturevalue(data)).toPandas()
     logarithms = np.log(customers[["transaction_count", "mean_amount"]])
     points = logarithms.join(customers[["deposit_share", "transfer_share"]])
     points = (points - points.mean()) / points.std(ddof=0)
