@@ -7,16 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import counthouse
+from counthouse import plans, streaming
 
 type Query = Callable[..., DataFrame]
 
 
 def available_queries() -> dict[str, Query]:
-    """Every function of a `queries` module that takes a session and a folder of source tables."""
+    """Every function of a `queries` module that takes a session and a folder of the bank's tables."""
     modules = [
         importlib.import_module(module.name)
-        for module in pkgutil.walk_packages(counthouse.__path__, "counthouse.")
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".queries")
     ]
     return {
