@@ -14,6 +14,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
