@@ -30,8 +30,9 @@ def delete_repeated_runs(
     run_words: int = RUN_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    deleted_column: str = "deleted_lines",
 ) -> DataFrame:
-    """Every row, with repeated runs cut from its text and their `deleted_lines`, counted from 0.
+    """Every row, with repeated runs cut from its text and the numbers of the deleted lines, from 0.
 
     A run of consecutive lines is deleted if it has `run_lines` lines or `run_words` words, or more,
     and also begins earlier: under a smaller id or further up in the same text. So the first
@@ -53,9 +54,10 @@ def delete_repeated_runs(
         _later_occurrences(materialize(fingerprints))
         .select("key", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set("line")).alias("deleted_lines"))
+        .agg(F.sort_array(F.collect_set("line")).alias(deleted_column))
     )
-    return _without_lines(attach(documents, document_key(id_column, text_column), deleted), text_column)
+    marked = attach(documents, document_key(id_column, text_column), deleted)
+    return _without_lines(marked, text_column, deleted_column)
 
 
 def _later_occurrences(fingerprints: DataFrame) -> DataFrame:
@@ -74,15 +76,15 @@ def _later_occurrences(fingerprints: DataFrame) -> DataFrame:
     return join_lookup(extended, repeated.where("count > 1"), content).where(position > F.col("earliest"))
 
 
-def _without_lines(rows: DataFrame, text_column: str) -> DataFrame:
+def _without_lines(rows: DataFrame, text_column: str, deleted_column: str) -> DataFrame:
     name = unused_name("lines", rows)
-    lines, deleted = F.col(name), F.col("deleted_lines")
+    lines, deleted = F.col(name), F.col(deleted_column)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
     rest = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
     return (
         rows.withColumn(name, F.when(deleted.isNotNull(), F.split(text_column, "\n")))
         .withColumn(text_column, F.coalesce(rest, text_column))
-        .withColumn("deleted_lines", F.coalesce(deleted, F.array()))
+        .withColumn(deleted_column, F.coalesce(deleted, F.array()))
         .drop(name)
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counthouse.functions.columns import ColumnOrName, as_column
+from counthouse.llm.documents import attach, unused_name
 from counthouse.operators.ordered import OrderedGroups
 from counthouse.operators.skew import broadcast_if_small
 from counthouse.workspace import materialize
@@ -43,6 +44,21 @@ class Mix:
         sums = self.pieces.groupBy(document).agg(F.sum("length").alias("taken"))
         return self.documents.select("*", document).join(sums, "document", "left").drop("document").fillna(0, "taken")
 
+    def apply_to(
+        self, rows: DataFrame, id_column: ColumnOrName = "doc_id", source_column: ColumnOrName = "source"
+    ) -> DataFrame:
+        """The rows that were sized, each whole and as often as the mix takes its document.
+
+        A source's quota may end within a document. That copy counts if half of it or more is taken.
+        """
+        copies = unused_name("copies", rows)
+        wanted = self.taken().select(
+            F.struct("source", "id").alias("key"), F.round(F.try_divide("taken", "size")).cast("int").alias(copies)
+        )
+        document = F.struct(as_column(source_column).alias("source"), as_column(id_column).alias("id"))
+        kept = attach(rows, document, wanted.where(F.col(copies) > 0), "inner")
+        return kept.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+
 
 def sized_documents(
     documents: DataFrame,

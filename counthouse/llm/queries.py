@@ -1,16 +1,24 @@
 """Each operator with its production settings, over a whole table in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counthouse.llm import tables
+from counthouse.llm.hamming_search import nearest_codes, sign_codes
 from counthouse.llm.jaccard_join import similarity_classes
+from counthouse.llm.license_templates import standard_templates
+from counthouse.llm.licenses import scan_licenses
 from counthouse.llm.line_dedup import delete_repeated_runs
 from counthouse.llm.mixing import mix_sources, repeating_weights, sized_documents
+from counthouse.llm.nearest_neighbours import nearest_neighbours
+from counthouse.llm.packing import pack_sequences
+from counthouse.llm.quality import resample
 from counthouse.llm.sharding import ShardTable, assign_shards
 from counthouse.llm.text import word_count
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 256
+IS_QUERY = "vec_id % 20 = 0"
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +33,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.selectExpr("id AS doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product found."""
+    vectors = tables.embeddings(spark, data_dir)
+    return nearest_neighbours(vectors, vectors.where(IS_QUERY))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shard."""
     return assign_shards(tables.documents(spark, data_dir), ShardTable.numbered(SHARDS))
 
 
+def sign_code_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others that differ from it in the fewest signs."""
+    codes = sign_codes(tables.embeddings(spark, data_dir))
+    return nearest_codes(codes, codes.where(IS_QUERY))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document declares, and where."""
+    return scan_licenses(tables.documents(spark, data_dir), standard_templates(spark))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled good, and whether the sample keeps it."""
+    return resample(tables.documents(spark, data_dir), tables.labels(spark, data_dir))
+
+
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, and its number of links."""
     return similarity_classes(tables.documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's words in sequences of 2,048, none of which holds a text twice."""
+    return pack_sequences(tables.documents(spark, data_dir), word_count("text"), cluster=F.xxhash64("text"))
