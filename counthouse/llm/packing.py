@@ -7,6 +7,7 @@ over those that conflict with the piece.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -24,6 +25,7 @@ from counthouse.workspace import materialize
 
 PIECES_PER_BATCH = 20_000
 SEQUENCE_NUMBERS_PER_BATCH = 1 << 32
+LARGEST_CLUSTER_BIT = 1
 
 
 @dataclass(frozen=True)
@@ -129,18 +131,22 @@ def best_fit(pieces: Sequence[Piece], rules: PackingRules) -> Iterator[tuple[int
             insort(bins, filled := chosen.with_piece(piece))
             if filled.room >= piece.length and filled.admits(piece, rules.most_sources):
                 place = bisect_left(bins, filled)
+            else:
+                place += 1
 
 
 def _pack_batch(batch: pa.Table, rules: PackingRules) -> pa.Table:
     ties = [(name, "ascending") for name in ("cluster", "source", "id", "copy", "start")]
     rows = batch.drop_columns("batch").sort_by([("length", "descending"), *ties])
-    pieces = [piece for piece in _pieces(rows, rules) if piece.length]
+    pieces = {row: piece for row, piece in enumerate(_pieces(rows, rules)) if piece.length}
+    # Each piece of the largest cluster needs a bin anyway. Opened first, those bins get filled.
+    order = sorted(pieces, key=lambda row: pieces[row].cluster != LARGEST_CLUSTER_BIT)
     places = np.zeros((len(rows), 2), np.int64)
-    places[: len(pieces)] = np.fromiter(best_fit(pieces, rules), (np.int64, 2))
+    places[order] = np.fromiter(best_fit([pieces[row] for row in order], rules), (np.int64, 2))
 
-    is_empty = rows["length"].to_numpy() == 0
-    sequences = pa.array(batch["batch"][0].as_py() * SEQUENCE_NUMBERS_PER_BATCH + places[:, 0], mask=is_empty)
-    return rows.add_column(0, "sequence", sequences).add_column(1, "offset", pa.array(places[:, 1], mask=is_empty))
+    places[:, 0] += batch["batch"][0].as_py() * SEQUENCE_NUMBERS_PER_BATCH
+    sequences, offsets = (pa.array(column, mask=rows["length"].to_numpy() == 0) for column in places.T)
+    return rows.add_column(0, "sequence", sequences).add_column(1, "offset", offsets)
 
 
 def _pieces(rows: pa.Table, rules: PackingRules) -> Iterator[Piece]:
@@ -152,7 +158,7 @@ def _pieces(rows: pa.Table, rules: PackingRules) -> Iterator[Piece]:
         if one in source_bits and other in source_bits:
             rivals[one] |= source_bits[other]
             rivals[other] |= source_bits[one]
-    names, counts = rows["cluster"].drop_null().value_counts().flatten()
-    cluster_bits = {name: 1 << bit for bit, name in enumerate(names.filter(counts.to_numpy() > 1).to_pylist())}
+    repeated = [name for name, count in Counter(clusters).most_common() if count > 1 and name is not None]
+    cluster_bits = {name: LARGEST_CLUSTER_BIT << place for place, name in enumerate(repeated)}
     for length, source, cluster in zip(lengths, sources, clusters, strict=True):
         yield Piece(length, source_bits[source], rivals[source], cluster_bits.get(cluster, 0))
