@@ -37,7 +37,7 @@ def delete_repeated_runs(
     A run of consecutive lines is deleted if it has `run_lines` lines or `run_words` words, or more,
     and also begins earlier: under a smaller id or further up in the same text. So the first
     occurrence of a line always stays. Lines are equal if their words are. Blank lines are not
-    compared or counted, and go only from the inside of a deleted run.
+    compared or counted, and go with the line above them.
 
     Null and empty texts stay as they are, a text that loses all its lines becomes blank, and a
     text of any length is taken whole. Null ids come last. Rows that agree in id and text are one
@@ -99,13 +99,15 @@ def _winnow(batches: Iterable[pa.RecordBatch], run_lines: int, run_words: int) -
         line_counts = split.value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(batch)), line_counts)[filled]
         numbers = ranges(0, line_counts)[filled].astype(np.int32)
+        to_next_filled = np.diff(np.flatnonzero(filled), append=len(filled))
+        with_blanks = (np.minimum(numbers + to_next_filled, line_counts[owners]) - 1).astype(np.int32)
 
         first, last = _windows(owners, words.lengths[filled], run_lines, run_words)
         chosen = _rightmost_minima(hashes, first, last)
         before = hash_runs(hashes[ranges(first, chosen - first)], chosen - first)
         after = hash_runs(hashes[ranges(chosen + 1, last - chosen)], last - chosen)
         extensions = pa.StructArray.from_arrays(
-            [numbers[first], numbers[last], before.view(np.int64), after.view(np.int64)],
+            [numbers[first], with_blanks[last], before.view(np.int64), after.view(np.int64)],
             ["first_line", "last_line", "before", "after"],
         ).take(np.argsort(chosen, kind="stable"))
         selected, window_counts = np.unique(chosen, return_counts=True)
