@@ -110,6 +110,14 @@ def keep_resampled(
     return attach(documents, document_key(id_column, text_column), broadcast_if_small(rejected), "anti")
 
 
+def gumbel_top_k(weights: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add to each distinct `key` with a `log_weight` its `draw`, and `keep` for the first k draws."""
+    gumbel_noise = -F.log(-F.log(_uniform("key", F.lit(seed))))
+    perturbed = weights.withColumn("priority", F.col("log_weight") + gumbel_noise)
+    ranked = OrderedGroups.of_few(perturbed, [], [F.desc_nulls_last("priority"), "key"]).with_row_number("draw")
+    return ranked.to_frame().withColumn("keep", (F.col("draw") <= k) & F.isnotnull("log_weight"))
+
+
 def _verdicts(labels: DataFrame, id_column: str, most_labels: int) -> DataFrame:
     known = labels.select(F.col(id_column).alias("id"), F.expr("quality = 1").alias("is_target")).dropna()
     used = known.where(_uniform("id") < most_labels / max(known.count(), 1))
@@ -123,11 +131,7 @@ def _draw(texts: DataFrame, verdicts: DataFrame, k: int | None, seed: int) -> Da
     weights = materialize(model.weigh(texts).groupBy("key").agg(F.min("log_weight").alias("log_weight")))
     if k is None:
         k = weights.where(F.col("log_weight") >= _parting_weight(weights.join(verdicts, is_labelled))).count()
-
-    gumbel_noise = -F.log(-F.log(_uniform("key", F.lit(seed))))
-    perturbed = weights.withColumn("priority", F.col("log_weight") + gumbel_noise)
-    ranked = OrderedGroups.of_few(perturbed, [], [F.desc_nulls_last("priority"), "key"]).with_row_number("draw")
-    return ranked.to_frame().withColumn("keep", (F.col("draw") <= k) & F.isnotnull("log_weight"))
+    return gumbel_top_k(weights, k, seed)
 
 
 def _parting_weight(labelled: DataFrame) -> float:
