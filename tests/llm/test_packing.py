@@ -76,8 +76,8 @@ def test_odd_rows(spark):
         (None, None, 3, 0, 0),
         (0, 0, 4, 0, 10),
         (1, 0, 4, 10, 10),
-        (2, 0, None, 0, 4),
-        (2, 4, 4, 20, 3),
+        (2, 0, 4, 20, 3),
+        (2, 3, None, 0, 4),
         (2, 7, 1, 0, 3),
     ]
 
