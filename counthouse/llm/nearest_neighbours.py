@@ -3,8 +3,8 @@
 After Huang et al., "Query-aware locality-sensitive hashing for approximate nearest neighbor search".
 """
 
-from functools import partial
-from math import erf, sqrt
+from functools import cache, partial
+from math import ceil, erf, sqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,8 +20,11 @@ ROWS_PER_SHARD = 32_768
 
 # Half a window, in radii. Near this width, collisions tell close distances apart best.
 WINDOW = 1.2
-FIRST_RADIUS = 0.25
+LEAST_RADIUS = 0.01
 RADIUS_GROWTH = 2
+PAGES = 64
+PROBES = 16
+ROWS_AT_ONCE = 512
 
 
 class CollisionIndex:
@@ -30,6 +33,9 @@ class CollisionIndex:
     A vector collides with a query in an array if it lies in a window around the query's own
     projection. Widening the windows rehashes the vectors virtually, for a larger radius.
 
+    An array is kept in pages, each as a bitmap of the vectors before it. The vectors in a window are
+    then the difference of two bitmaps, and collisions are added up for 64 vectors at a time.
+
     One more dimension puts all vectors on the unit sphere in such a way that a larger inner product
     with a query is a smaller distance from it.
     """
@@ -43,13 +49,14 @@ class CollisionIndex:
 
         self.directions = np.random.default_rng(seed).standard_normal((projections, on_sphere.shape[1]))
         projected = self.directions @ on_sphere.T
-        order = projected.argsort(axis=1)
-        self.places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
-        np.put_along_axis(self.places, order, np.arange(len(vectors)), axis=1)
-        # The arrays lie end to end, each shifted beyond the one before, so one search serves them all.
-        self.reach = np.abs(projected).max() + 1
-        self.shifts = 2 * self.reach * np.arange(projections)
-        self.arrays = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
+        self.page_starts = np.sort(projected, axis=1)[:, :: ceil(len(vectors) / PAGES)].copy()
+        self.before_page = np.stack(
+            [
+                _bitmaps(values < np.append(starts, np.inf)[:, None])
+                for values, starts in zip(projected, self.page_starts, strict=True)
+            ]
+        )
+        self._first_radius = cache(self._usual_radius)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The vectors that were verified, and their negated inner products.
@@ -60,22 +67,43 @@ class CollisionIndex:
         query = query.astype(np.float64)
         length = np.hypot.reduce(query, initial=0)
         centres = self.directions[:, :-1] @ (query / length)
-        is_verified, costs = np.zeros(len(self.vectors), bool), np.empty(len(self.vectors))
-        radius, kth_distance = FIRST_RADIUS / RADIUS_GROWTH, np.inf
-        while kth_distance > radius and not is_verified.all():
+        is_open, verified, costs = np.ones(len(self.vectors), bool), np.empty(0, np.int64), np.empty(0)
+        radius, kth_distance = self._first_radius(k) / RADIUS_GROWTH, np.inf
+        while kth_distance > radius and len(verified) < len(self.vectors):
             radius = min(radius * RADIUS_GROWTH, kth_distance)
-            new = np.flatnonzero((self._collisions(centres, radius) >= self.threshold) & ~is_verified)
-            costs[new], is_verified[new] = -inner_products(self.vectors[new], query), True
-            kth_distance = sqrt(max(2 + 2 * kth_smallest(costs[is_verified], k) / self.longest / length, 0))
-        return np.flatnonzero(is_verified), costs[is_verified]
-
-    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        edges = (centres + [[-WINDOW * radius], [WINDOW * radius]]).clip(-self.reach, self.reach)
-        found = np.searchsorted(self.arrays, edges + self.shifts) - np.arange(len(centres)) * len(self.vectors)
-        start, stop = found.astype(self.places.dtype)[:, :, None]
-        # A place before the window wraps round to a number beyond its width.
-        is_inside = self.places - start < stop - start
-        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+            new = np.flatnonzero(self._collides_often(centres, radius) & is_open)
+            is_open[new] = False
+            verified, costs = np.append(verified, new), np.append(costs, -self._verify(new, query))
+            kth_distance = self._distance(-kth_smallest(costs, k) / length)
+        return verified, costs
+
+    def _distance(self, product_with_unit_query: float) -> float:
+        return sqrt(max(2 - 2 * product_with_unit_query / self.longest, 0))
+
+    def _usual_radius(self, k: int) -> float:
+        """What a few of the vectors themselves would need. Smaller radii would mostly find nothing."""
+        probes = self.vectors[:: ceil(len(self.vectors) / PROBES)]
+        products = probes / np.hypot.reduce(probes, axis=1, initial=0)[:, None] @ self.vectors.T
+        kth_products = [-kth_smallest(-row, min(k, len(row))) for row in products]
+        return max(self._distance(np.median(kth_products)), LEAST_RADIUS)
+
+    def _verify(self, positions: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products, a few rows at a time so that they stay in the processor's cache."""
+        parts = np.split(positions, range(ROWS_AT_ONCE, len(positions), ROWS_AT_ONCE))
+        return np.concatenate([inner_products(self.vectors.take(part, axis=0), query) for part in parts])
+
+    def _collides_often(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """Which vectors reach the threshold. A window takes in every page that it touches."""
+        first, after = (
+            np.count_nonzero(self.page_starts <= (centres + side * WINDOW * radius)[:, None], axis=1)
+            for side in (-1, 1)
+        )
+        arrays = np.arange(len(centres))
+        windows = self.before_page[arrays, after] ^ self.before_page[arrays, (first - 1).clip(0)]
+        reached = ~np.zeros_like(windows[0])
+        for place, digits in enumerate(_binary_sums(windows)):
+            reached = reached & digits if self.threshold >> place & 1 else reached | digits
+        return np.unpackbits(reached.view(np.uint8), count=len(self.vectors)).view(bool)
 
 
 class FullScan:
@@ -109,8 +137,8 @@ def nearest_neighbours(
     vectors of the same length are compared, and of several for one id the smallest counts. Other
     columns are ignored, and no rows give no rows.
     """
-    if projections < 1 or not 0 < miss_probability < 1:
-        raise ValueError("The index needs a projection and a miss probability between 0 and 1")
+    if projections < 1 or projections.bit_count() > 1 or not 0 < miss_probability < 1:
+        raise ValueError("The projections must be a power of two, and the miss probability between 0 and 1")
     index = partial(CollisionIndex, projections=projections, miss_probability=miss_probability, seed=seed)
     rows, asked = (usable_vectors(side, id_column, vector_column) for side in (vectors, queries))
     found = search_shards(rows, asked, index, k, rows_per_shard)
@@ -136,3 +164,21 @@ def recall(
 def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Unlike a matrix product, this rounds every row alike, so equal vectors tie exactly."""
     return np.einsum("ij,j->i", vectors, query)
+
+
+def _bitmaps(flags: np.ndarray) -> np.ndarray:
+    packed = np.packbits(flags, axis=1)
+    return np.pad(packed, [(0, 0), (0, -packed.shape[1] % 8)]).view(np.uint64)
+
+
+def _binary_sums(bitmaps: np.ndarray) -> list[np.ndarray]:
+    """How many of the bitmaps have each bit set, as one bitmap per binary digit, the lowest first."""
+    digits = [bitmaps]
+    while half := len(digits[0]) // 2:
+        sums, carry = [digits[0][:half] ^ digits[0][half:]], digits[0][:half] & digits[0][half:]
+        for digit in digits[1:]:
+            odd = digit[:half] ^ digit[half:]
+            sums.append(odd ^ carry)
+            carry = digit[:half] & digit[half:] | odd & carry
+        digits = [*sums, carry]
+    return [digit[0] for digit in digits]

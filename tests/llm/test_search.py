@@ -5,6 +5,7 @@ from counthouse.llm.hamming_search import MultiIndex, nearest_codes, sign_codes
 from counthouse.llm.nearest_neighbours import (
     MISS_PROBABILITY,
     PROJECTIONS,
+    WINDOW,
     CollisionIndex,
     nearest_neighbours,
     recall,
@@ -42,6 +43,20 @@ def test_collision_counting_verifies_little_more_than_the_cluster_of_the_query()
     assert 10 <= len(verified) <= 100
 
 
+@pytest.mark.parametrize("radius", [0.01, 0.9, 1.2, 50])
+def test_the_bitmaps_count_the_collisions_of_a_plain_loop(radius):
+    points = np.random.default_rng(4).normal(size=(1000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    index = CollisionIndex(points, PROJECTIONS, MISS_PROBABILITY, seed=0)
+    projected = index.directions[:, :-1] @ points.T
+    counts = np.zeros(len(points), int)
+    for values, starts in zip(projected, index.page_starts, strict=True):
+        first, last = np.searchsorted(starts, values[0] + np.array([-1, 1]) * WINDOW * radius, "right") - 1
+        pages = values.argsort().argsort() // 16
+        counts += (first <= pages) & (pages <= last)
+    assert (index._collides_often(projected[:, 0], radius) == (counts >= index.threshold)).all()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 0]), (3, [3, 9]), (4, [3, 9]), (5, [1, 0, 0]), (None, [9, 9])]
