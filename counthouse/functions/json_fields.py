@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from counthouse.functions.columns import ColumnOrName, as_column
 
 DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-ZONED_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$"
+# In the extended or the basic form, and down to hours, minutes, seconds or a fraction.
+ZONED_ISO_TIME = (
+    r"^(?<year>\d{4})-?(?<month>\d\d)-?(?<day>\d\d)[T ]"
+    r"(?<hour>\d\d)(:?(?<minute>\d\d)(:?(?<second>\d\d)([.,](?<fraction>\d+))?)?)?"
+    r"(?<zone>Z|[+-]\d\d(:?\d\d)?)$"
+)
+FULL_ISO_TIME = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
+EMPTY_TIME_FIELD = "(?<=:)(?=[:.])"
 
 # Epoch microseconds of the first and the last instant of the years 1 to 9999.
 EARLIEST_MICROS = -62_135_596_800_000_000
@@ -22,16 +29,25 @@ def read_field(value: ColumnOrName, name: str, data_type: str) -> Column:
     text = F.try_variant_get(value, f"$.{name}", "string")
     if data_type == "timestamp":
         return parse_instant(text)
+    if data_type == "bigint":
+        return parse_integer(text)
     if data_type == "double":
         text = F.when(text.rlike(DECIMAL_NUMBER), text)
     return text.try_cast(data_type)
 
 
+def parse_integer(text: Column) -> Column:
+    """A whole number, even if it is written like `7.0` or `7e3`."""
+    number = text.try_cast("decimal(38,19)")
+    return F.coalesce(text.try_cast("bigint"), F.when(number % 1 == 0, number.try_cast("bigint")))
+
+
 def parse_instant(text: Column) -> Column:
     """An instant written as epoch microseconds or as ISO-8601 text with a zone."""
     # The form is told first, because a cast that fails is far slower than one that succeeds.
-    in_micros = F.when(~text.contains(":"), instant_of_micros(text.try_cast("bigint")))
-    return in_micros.when(text.rlike(ZONED_ISO_TIME), text.try_cast("timestamp"))
+    in_micros = F.when(~text.contains("T") & ~text.contains(":"), instant_of_micros(parse_integer(text)))
+    in_full = F.regexp_replace(F.regexp_replace(text, ZONED_ISO_TIME, FULL_ISO_TIME), EMPTY_TIME_FIELD, "00")
+    return in_micros.when(text.rlike(ZONED_ISO_TIME), in_full.try_cast("timestamp"))
 
 
 def instant_of_micros(micros: Column) -> Column:

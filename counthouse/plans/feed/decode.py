@@ -5,12 +5,13 @@ Its *image* is the envelope's `after`, the row as the change left it, if that ha
 A *change* is a message that can be replayed: it has a known op, a log position (lsn) and an id.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counthouse.functions.json_fields import instant_of_micros, members, read_field
+from counthouse.functions.json_fields import instant_of_micros, members, parse_integer, read_field
 from counthouse.sources.schemas import OPERATIONAL
 
 TOPIC_PREFIX = "banking_server.public."
@@ -19,6 +20,9 @@ TOPICS = tuple(TOPIC_PREFIX + table for table in OPERATIONAL)
 # The ops of the feed.
 INITIAL_READ, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
 
+# Drawn anew by each process, so that no message can bring it along.
+END_MARKER = secrets.token_hex(8)
+
 ENVELOPE = """
     struct<
         op: string,
@@ -33,15 +37,15 @@ def decode(messages: DataFrame) -> DataFrame:
     """Add `is_readable`, `op`, `lsn`, `committed_at`, `deleted_id` and `image` to every message."""
     # The parser stops after the first value. It only reaches the marker that follows the message
     # if the message is exactly one value, with nothing trailing.
-    marked = F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit(',"end"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit(f',"{END_MARKER}"]')))
     envelope = F.when(
-        F.try_variant_get("marked", "$[1]", "string") == "end",
+        F.try_variant_get("marked", "$[1]", "string") == END_MARKER,
         F.coalesce(
             F.try_variant_get("marked", "$[0].payload", ENVELOPE),
             F.try_variant_get("marked", "$[0]", ENVELOPE),
         ),
     )
-    commit_millis = F.col("envelope.source.ts_ms").try_cast("bigint")
+    commit_millis = parse_integer(F.col("envelope.source.ts_ms"))
     return (
         messages.withColumn("marked", _computed_once(marked))
         .withColumn("envelope", _computed_once(envelope))
@@ -49,9 +53,9 @@ def decode(messages: DataFrame) -> DataFrame:
             *messages.columns,
             F.isnotnull("envelope").alias("is_readable"),
             "envelope.op",
-            F.col("envelope.source.lsn").try_cast("bigint").alias("lsn"),
+            parse_integer(F.col("envelope.source.lsn")).alias("lsn"),
             instant_of_micros(F.try_multiply(commit_millis, F.lit(1000))).alias("committed_at"),
-            F.col("envelope.before.id").try_cast("bigint").alias("deleted_id"),
+            parse_integer(F.col("envelope.before.id")).alias("deleted_id"),
             F.when(F.size(members("envelope.after")) > 0, F.col("envelope.after")).alias("image"),
         )
     )
@@ -76,7 +80,7 @@ def _subscribed(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 def images(messages: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
     """Every image as a variant with all its fields, routed to the table that its topic names."""
     decoded = _subscribed(messages, topics).where(F.isnotnull("image"))
-    return decoded.select("table_name", "msg_id", "arrived_at", "lsn", "image")
+    return decoded.select("table_name", "msg_id", "arrived_at", "lsn", "committed_at", "image")
 
 
 def changes(messages: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OFFSET_BITS = 48
+# How the 63 bits of a message id are divided.
+TOPIC_BITS, PARTITION_BITS, OFFSET_BITS = 5, 13, 45
 
 
 def read_topics(
@@ -20,14 +21,20 @@ def read_topics(
         # Splits the offsets of a busy Kafka partition over several tasks.
         minPartitions=spark.sparkContext.defaultParallelism,
     )
-    return as_messages(records.load())
+    return as_messages(records.load(), topics)
 
 
-def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records in the feed's layout. Partition and offset name a message within its topic."""
-    position = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
+def as_messages(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Kafka records in the feed's layout. Topic, partition and offset together name a message.
+
+    A topic is numbered by its place in `topics`, so new ones must be added at the end.
+    """
+    if len(topics) > 1 << TOPIC_BITS:
+        raise ValueError(f"Message ids have room for {1 << TOPIC_BITS} topics")
+    topic = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
+    log = F.shiftleft(topic, PARTITION_BITS) + F.col("partition")
     return records.select(
-        position.alias("msg_id"),
+        (F.shiftleft(log, OFFSET_BITS) + F.col("offset")).alias("msg_id"),
         "topic",
         F.col("timestamp").alias("msg_ts"),
         F.col("key").cast("string").alias("msg_key"),

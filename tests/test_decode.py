@@ -11,7 +11,11 @@ from counthouse.plans.feed.monitoring import rejected_messages
 from tests.builders import at, change, frame, message, rows_of, source_frame
 
 READINGS = {
-    "bigint": {"7": 7, '"7"': 7, "9223372036854775807": 2**63 - 1, "1e30": None, "1.5": None, "true": None},
+    "bigint": {
+        **dict.fromkeys(["7", '"7"', "7.0", '"7.0"', "0.7e1", '"70e-1"'], 7),
+        **dict.fromkeys(["1e30", "1.5", '"1.5"', "true", '"n/a"']),
+        "9223372036854775807": 2**63 - 1,
+    },
     "double": {"-0.25": -0.25, '"12.5"': 12.5, "1e3": 1000.0, '"NaN"': None, '"1d"': None, "[1]": None},
     "decimal(18,2)": {"9999999999999999.99": Decimal("9999999999999999.99"), '"3"': 3, '"n/a"': None},
     "string": {'" A\\u00e9\\n"': " Aé\n", '""': "", '"null"': "null", "null": None},
@@ -20,6 +24,10 @@ READINGS = {
         '"1743465600000001"': at("2025-04-01 00:00:00.000001"),
         '"2025-04-01T01:00:00.000001+01:00"': at("2025-04-01 00:00:00.000001"),
         '"2025-04-01T00:00:00Z"': at("2025-04-01"),
+        '"2025-04-01T10:00Z"': at("2025-04-01 10:00"),
+        '"20250401T100000Z"': at("2025-04-01 10:00"),
+        '"2025-04-01T10-03"': at("2025-04-01 13:00"),
+        '"20250401T103000,25+0530"': at("2025-04-01 05:00:00.25"),
         '"2025-04-01T00:00:00"': None,
         '"2025-02-30T00:00:00Z"': None,
         "9223372036854775807": None,
@@ -46,6 +54,7 @@ def test_every_message_gives_an_image_or_a_reason(spark):
         '{"after": {"id": 1}': "unreadable",
         '{"after": {"id": 1}}}': "unreadable",
         '{"after": {"id": 1}}]': "unreadable",
+        '{"op":"c","after":{"id":1}},"end"] junk': "unreadable",
         '{"op": "d", "after": null}': "delete",
         '{"op": "u", "after": {}}': "no_image",
     }
