@@ -1,6 +1,7 @@
 """Graph algorithms as joins and aggregations. No node's neighbours are ever gathered in one place.
 
 Each pass continues from a written table, so plans stay short and a lost executor costs one pass.
+A table is removed as soon as no later pass needs it.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from counthouse.functions.money import or_zero, ratio
 from counthouse.operators.skew import join_lookup, shuffle_partitions
-from counthouse.workspace import materialize
+from counthouse.workspace import Passes, materialize
 
 JOINS_PER_PLAN = 8
 LINKS_PER_SHARD = 100_000
@@ -21,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in each pass every node merges into the neighbour with the smallest hash. The graph shrinks by
     a constant share, so the passes grow with the logarithm of its size, not with its longest path.
     """
-    edges = materialize(_undirected(edges))
+    store = Passes()
+    edges = store(_undirected(edges))
     merges = [_choose_representatives(edges, seed=0)]
-    while not (edges := _contract(edges, merges[-1])).isEmpty():
+    while not (edges := store(_contract(edges, merges[-1]))).isEmpty():
         merges.append(_choose_representatives(edges, seed=len(merges)))
 
     labels = merges.pop()
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("final", "representative").alias("representative")
         )
         if len(merges) % JOINS_PER_PLAN == 0:
-            labels = materialize(labels)
+            labels = store(labels)
     smallest = labels.groupBy("representative").agg(F.min("node").alias("component"))
     return join_lookup(labels, smallest, "representative").select("node", "component")
 
@@ -61,7 +63,7 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         moved = edges.join(merges.withColumnRenamed("node", end), end)
         edges = moved.drop(end).withColumnRenamed("representative", end)
-    return materialize(_undirected(edges.where("source <> target")))
+    return _undirected(edges.where("source <> target"))
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -71,7 +73,8 @@ def find_roots(parents: DataFrame) -> DataFrame:
     a circle or leads into one. Each pass doubles the distance covered, and while any walk can
     still end, at least one does; so a pass that ends none leaves only the circles.
     """
-    walks = materialize(parents.selectExpr("node", "parent AS root", "1L AS steps", "false AS ended"))
+    store = Passes()
+    walks = store(parents.selectExpr("node", "parent AS root", "1L AS steps", "false AS ended"))
     walking, before = walks.count(), None
     while walking not in (0, before):
         onward = walks.selectExpr("node AS root", "struct(root, steps, ended) AS onward")
@@ -85,7 +88,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
                 "coalesce(onward.ended, true) AS ended",
             )
         )
-        walks = materialize(walks.where("ended").unionByName(doubled))
+        walks = store(walks.where("ended").unionByName(doubled))
         walking, before = walks.where("NOT ended").count(), walking
     return walks.selectExpr("node", "if(ended, root, NULL) AS root", "if(ended, steps, NULL) AS steps")
 
@@ -122,9 +125,10 @@ def page_rank(
         .persist()
     )
     scores = nodes.select("node", "shards", F.lit(1 / node_count).alias("score"))
+    store = Passes()
     try:
         for _ in range(iterations):
-            scores = materialize(_hand_on(scores, links, node_count, damping))
+            scores = store(_hand_on(scores, links, node_count, damping))
     finally:
         links.unpersist()
     return scores.drop("shards")
@@ -154,7 +158,8 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame, most_steps: int) -> D
     that is strictly later. Arriving earlier opens every edge that arriving later does, so one time
     per node stands for all routes, and only nodes that just improved are followed further.
     """
-    reached = materialize(starts.selectExpr("node", "at", "0 AS steps", "0 AS improved_in"))
+    store = Passes()
+    reached = store(starts.selectExpr("node", "at", "0 AS steps", "0 AS improved_in"))
     for step in range(1, most_steps + 1):
         frontier = reached.where(F.col("improved_in") == step - 1)
         if frontier.isEmpty():
@@ -165,7 +170,7 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame, most_steps: int) -> D
             .selectExpr("target AS node", "at")
             .withColumns({"steps": F.lit(step), "improved_in": F.lit(step)})
         )
-        reached = materialize(
+        reached = store(
             reached.unionByName(arrivals)
             .groupBy("node")
             .agg(

@@ -42,6 +42,10 @@ class Folder:
         while files.hasNext():
             yield files.next().getLen()
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._resolve(name))
 
@@ -53,9 +57,14 @@ class Folder:
             raise OSError(f"Could not publish {self.path}/{name}")
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str, start: int = 0) -> bytes:
+        """A file from `start` to its end."""
         stream = self._files.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -70,15 +79,26 @@ class Folder:
         self.publish(draft, name)
 
 
-class TemporaryFolder(Folder):
-    """A folder that is made here under a new, unique name, and removed when the application ends."""
+class OwnFolder(Folder):
+    """A folder that is made here under a new, unique name. No other kind can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._own_path = self._hadoop_path(self.path)
         self._files.mkdirs(self._own_path)
-        self._files.deleteOnExit(self._own_path)
 
     def remove_now(self) -> None:
         self._files.delete(self._own_path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that is removed, at the latest, when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._files.deleteOnExit(self._own_path)
+
+    def remove_now(self) -> None:
+        super().remove_now()
         self._files.cancelDeleteOnExit(self._own_path)

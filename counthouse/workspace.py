@@ -55,6 +55,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """Materializes the state of a loop pass by pass, and removes each state once the next is written."""
+
+    def __init__(self):
+        self._previous = ExitStack()
+        if removals := _early_removals.get():
+            removals.callback(self.finish)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        current = ExitStack()
+        outer = _early_removals.set(current)
+        try:
+            stored = materialize(rows)
+        finally:
+            _early_removals.reset(outer)
+        self.finish()
+        self._previous = current
+        return stored
+
+    def finish(self) -> None:
+        """Remove the last state too."""
+        self._previous.close()
+
+
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at once, wait for all of them and return their results."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

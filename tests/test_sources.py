@@ -9,7 +9,7 @@ from counthouse import Sources
 from counthouse.sources.jdbc import Database
 from counthouse.sources.kafka import as_messages
 from counthouse.sources.schemas import LOOKUPS, MESSAGES
-from counthouse.workspace import materialize, shared_folder, short_lived_work
+from counthouse.workspace import Passes, materialize, shared_folder, short_lived_work
 from tests.builders import arrow_table, at, frame, rows_of
 
 
@@ -24,10 +24,14 @@ def test_a_source_can_be_given_its_own_location(spark, tmp_path, awkward_bank):
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     schema = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
     time = at("2025-04-01")
-    records = frame(spark, schema, [("t", 0, 7, time, b"k", "é".encode()), ("t", 1, 7, time, None, None)])
-    messages = as_messages(records)
+    records = [("t", 0, 7, time, b"k", "é".encode()), ("t", 1, 7, time, None, None), ("u", 0, 7, time, None, None)]
+    messages = as_messages(frame(spark, schema, records), ["t", "u"])
     assert dict(messages.dtypes) == MESSAGES
-    assert rows_of(messages) == [(7, "t", time, "k", "é"), (2**48 + 7, "t", time, None, None)]
+    assert rows_of(messages) == [
+        (7, "t", time, "k", "é"),
+        (2**45 + 7, "t", time, None, None),
+        (2**58 + 7, "u", time, None, None),
+    ]
 
 
 def test_a_database_table_is_read_in_ranges_of_its_ids():
@@ -59,6 +63,14 @@ def test_short_lived_work_removes_its_own_tables_and_no_others(spark):
     assert (before.exists(), within.exists(), work_file().exists()) == (True, False, True)
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    store = Passes()
+    first = store(spark.range(1, numPartitions=1))
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    second = store(first.selectExpr("id + 1 AS id"))
+    assert not first_file.exists() and rows_of(second) == [(1,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.sparkContext.master = "yarn"
