@@ -1,11 +1,11 @@
 """Parquet tables whose changes take effect together or not at all."""
 
 import json
-import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
+from time import monotonic
 from typing import Any
 from urllib.parse import unquote
 
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from counthouse.sources.folder import Folder
+from counthouse.sources.folder import Folder, OwnFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MOST_FOLDERS = 200
 
 type Partition = tuple[str | None, ...]
 type Notes = Mapping[str, Any]
@@ -30,6 +31,17 @@ class Version:
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def folders_by_partition(self, wanted: Collection[Partition] | None = None) -> dict[Partition, list[str]]:
+        """The folders of all partitions or of the wanted ones, in the order of their publication."""
+        grouped = defaultdict(list)
+        for name in self.folders:
+            grouped[_partition_of(name)].append(name)
+        return {partition: names for partition, names in grouped.items() if wanted is None or partition in wanted}
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -39,33 +51,56 @@ class Draft:
     folders: list[str]
 
 
+@dataclass
+class _OwnWrite:
+    folder: OwnFolder
+    unused_since: float | None = None
+
+
+# What this process has written to each table, which is all that it may remove.
+_own_writes: dict[str, list[_OwnWrite]] = defaultdict(list)
+
+
 class StoredTable:
     """A partitioned Parquet table that a stopped job cannot damage.
 
     Spark writes every change to new folders. A small version file, written last, then names the
     folders that make up the table. Partitions that a change does not touch are not rewritten,
-    and a DataFrame keeps reading the version it was made from. Nothing is ever deleted here;
-    `unused_folders` tells a retention policy what may go. A table has one writer at a time.
+    and a DataFrame keeps reading the version it was made from. A process can `expire` what it wrote
+    itself; `unused_folders` tells a retention policy what else may go. A table has one writer at a
+    time. Files are sorted by `sort_by`, so that a search for a few such values skips most pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Folder(spark, f"{self.path}/versions")
         self._seen = Version()
 
     def _current(self) -> Version:
-        number = self._seen.number
-        if number == 0 and (latest := self._versions.find_last("*.json")):
-            number = int(latest.removesuffix(".json"))
+        number = self._seen.number or self._last_listed()
         while self._versions.has(_version_file(number + 1)):
             number += 1
         if number != self._seen.number:
             self._seen = Version(**json.loads(self._versions.read_text(_version_file(number))))
         return self._seen
 
+    def _last_listed(self) -> int:
+        for thousand in reversed(self._versions.find("[0-9]*")):
+            if last := self._versions.find_last(f"{thousand}/*.json"):
+                return int(thousand + last.removesuffix(".json"))
+        return 0
+
+    def _written(self) -> Version:
+        if (version := self._current()).schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return version
+
     def exists(self) -> bool:
         return self._current().number > 0
 
@@ -75,13 +110,9 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        folders = version.folders
-        if partitions is not None:
-            folders = [name for name in folders if _partition_of(name) in partitions]
-        return self._scan(StructType.fromJson(version.schema), folders)
+        version = self._written()
+        layers = version.folders_by_partition(partitions).values()
+        return self._scan(version.columns, [name for names in layers for name in names])
 
     def read_like(
         self, rows: DataFrame, partitions: Collection[Partition] | None = None
@@ -117,25 +148,33 @@ class StoredTable:
 
         Rebalancing gives a small partition one file and spreads a large one over many tasks.
         """
-        name = f"write_id=w{uuid.uuid4().hex}"
+        folder = OwnFolder(self.spark, self._data.path, "write_id=w")
+        _own_writes[self.path].append(_OwnWrite(folder))
         if rebalance and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{name}")
-        pattern = "/".join([name, *(f"{column}=*" for column in self.partition_by)])
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(folder.path)
+        pattern = "/".join([folder.name, *(f"{column}=*" for column in self.partition_by)])
         return Draft(rows.schema, self._data.find(pattern))
 
     def publish(
-        self, *drafts: Draft, replacing: Iterable[Partition] = (), notes: Notes | None = None
+        self,
+        *drafts: Draft,
+        replacing: Iterable[Partition] = (),
+        dropping: Iterable[str] = (),
+        notes: Notes | None = None,
     ) -> None:
-        """In one step, empty the partitions in `replacing`, add the drafts and update the notes."""
-        current, replaced = self._current(), set(replacing)
-        kept = [name for name in current.folders if _partition_of(name) not in replaced]
+        """In one step, let go of some partitions or single folders, add the drafts and update the notes."""
+        current, replaced, dropped = self._current(), set(replacing), set(dropping)
+        kept = [name for name in current.folders if _partition_of(name) not in replaced and name not in dropped]
         version = Version(
             number=current.number + 1,
             schema=drafts[0].schema.jsonValue() if drafts else current.schema,
             folders=kept + [name for draft in drafts for name in draft.folders],
             notes={**current.notes, **(notes or {})},
         )
+        self._versions.make(_version_file(version.number).partition("/")[0])
         self._versions.write_text(_version_file(version.number), json.dumps(asdict(version)))
         self._seen = version
 
@@ -145,12 +184,25 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self.publish(self.draft(rows), replacing=self.partitions(), notes=notes)
 
-    def consolidate(self, most_folders: int) -> None:
+    def consolidate(self, most_folders: int = MOST_FOLDERS) -> None:
         """Rewrite each partition that appends have scattered over more than `most_folders`."""
-        folders = Counter(map(_partition_of, self._current().folders))
-        if scattered := {partition for partition, count in folders.items() if count > most_folders}:
+        layers = self._current().folders_by_partition()
+        if scattered := {partition for partition, names in layers.items() if len(names) > most_folders}:
             self.publish(self.draft(self.read(scattered)), replacing=scattered)
 
+    def expire(self, unused_for: timedelta = timedelta(0)) -> None:
+        """Remove the writes of this process that have been found out of use for so long.
+
+        Call it between changes, since an unpublished draft is out of use too. A reader of an older
+        version must finish within that time.
+        """
+        in_use, now = {name.partition("/")[0] for name in self._current().folders}, monotonic()
+        for write in [write for write in _own_writes[self.path] if write.folder.name not in in_use]:
+            write.unused_since = write.unused_since or now
+            if now - write.unused_since >= unused_for.total_seconds():
+                write.folder.remove_now()
+                _own_writes[self.path].remove(write)
+
     def unused_folders(self) -> list[str]:
         """Paths left by earlier versions and stopped runs, which the table no longer reads."""
         pattern = "/".join(f"{column}=*" for column in ["write_id", *self.partition_by])
@@ -159,7 +211,8 @@ class StoredTable:
 
 
 def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
+    """A thousand versions share a folder, so finding the last takes two short listings."""
+    return f"{number // 1000:07d}/{number % 1000:03d}.json"
 
 
 def _partition_of(folder: str) -> Partition:

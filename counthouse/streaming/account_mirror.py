@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counthouse.functions.buckets import id_bucket
-from counthouse.operators.upsert import merge
 from counthouse.plans.feed.decode import table_changes
 from counthouse.plans.feed.replay import LOG_ORDER
 from counthouse.streaming.job import MicroBatch, StreamJob
@@ -16,14 +15,15 @@ class AccountMirror(StreamJob):
     """Applies the inserts, updates and deletes of a message stream in log order.
 
     Spark's state store holds each account's furthest change, so the state is as large as the
-    table and no larger. A delete stays there, and an older change cannot revive the account.
+    table and no larger. A delete stays there, and an older change cannot revive the account. A
+    batch writes the accounts that it changes and reads none.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.accounts = self._table("accounts", "bucket")
+        self.accounts = self._keyed_table("accounts", "bucket", keys=["account_id"])
 
     def select(self, stream: DataFrame) -> DataFrame:
         furthest = F.max_by(F.struct(*MIRRORED, "is_delete"), F.struct(*LOG_ORDER))
@@ -36,12 +36,8 @@ class AccountMirror(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.accounts):
-            merge(
-                self.accounts,
-                batch.rows.where("NOT is_delete").drop("is_delete"),
-                keys=["account_id"],
-                deletes=batch.rows.where("is_delete"),
-                notes=batch.notes,
+            self.accounts.upsert(
+                batch.rows.where("NOT is_delete").drop("is_delete"), batch.rows.where("is_delete"), batch.notes
             )
 
     def result(self) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from counthouse.functions.money import total
-from counthouse.operators.upsert import merge
 from counthouse.streaming.job import MicroBatch, StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -18,13 +17,14 @@ class AccountSessions(StreamJob):
 
     A batch is first reduced to one stretch per account and slot of that length, so the rows that
     the busiest account brings to a task are bounded by the clock. The stretches are then united
-    with each other and with the stored sessions in their reach.
+    with each other and with the stored sessions in their reach. Sessions are partitioned by their
+    first and last day, so a batch opens only the partitions that span a day near one of its rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = self._table("sessions", "ended_on")
+        self.sessions = self._keyed_table("sessions", "began_on", "ended_on", keys=["account_id", "first_at"])
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("created_at")).selectExpr(
@@ -42,26 +42,22 @@ class AccountSessions(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         if not batch.is_new_to(self.sessions):
             return
-        reached = self._sessions_in_reach(batch.rows)
+        reached = self._sessions_in_reach(batch)
         united = self._unite(batch.rows.unionByName(reached))
-        merge(
-            self.sessions,
-            united.withColumn("ended_on", F.to_date("last_at")),
-            keys=["account_id", "last_at"],
-            deletes=reached.withColumn("ended_on", F.to_date("last_at")),
-            notes=batch.notes,
-        )
+        self.sessions.upsert(_dated(united), _dated(reached), batch.notes)
 
-    def _sessions_in_reach(self, stretches: DataFrame) -> DataFrame:
+    def _sessions_in_reach(self, batch: MicroBatch) -> DataFrame:
         if not self.sessions.exists():
-            return stretches.limit(0)
-        reach_from = F.min("first_at") - self.gap
-        first_day = stretches.agg(F.to_date(reach_from)).first()[0]
-        reach = stretches.groupBy("account_id").agg(
-            reach_from.alias("reach_from"), (F.max("last_at") + self.gap).alias("reach_to")
+            return batch.rows.limit(0)
+        reach_from, reach_to = F.col("first_at") - self.gap, F.col("last_at") + self.gap
+        each_day = batch.rows.select(F.explode(F.sequence(F.to_date(reach_from), F.to_date(reach_to))))
+        days = [day.isoformat() for (day,) in each_day.distinct().collect()]
+        nearby = {span for span in self.sessions.partitions() if any(span[0] <= day <= span[1] for day in days)}
+        reach = batch.rows.groupBy("account_id").agg(
+            F.min(reach_from).alias("reach_from"), F.max(reach_to).alias("reach_to")
         )
         return (
-            self.sessions.read(self.sessions.partitions_from(first_day))
+            batch.related(self.sessions.read(nearby), "account_id")
             .join(reach, "account_id")
             .where("last_at >= reach_from AND first_at <= reach_to")
             .select(*SESSION)
@@ -79,6 +75,10 @@ class AccountSessions(StreamJob):
         return self.sessions.read().select(*SESSION)
 
 
+def _dated(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumns({"began_on": F.to_date("first_at"), "ended_on": F.to_date("last_at")})
+
+
 def _as_one(stretches: GroupedData) -> DataFrame:
     return stretches.agg(
         F.min("first_at").alias("first_at"),

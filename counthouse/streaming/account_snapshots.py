@@ -11,22 +11,24 @@ from counthouse.operators.versions import build_versions
 from counthouse.plans.feed.raw import raw_from_feed
 from counthouse.plans.warehouse.snapshots import sightings
 from counthouse.plans.warehouse.staging import ACCOUNTS
-from counthouse.sources.stored_table import Partition, StoredTable
+from counthouse.sources.keyed_table import KeyedTable
 from counthouse.streaming.job import MicroBatch, StreamJob
 
+VERSION_KEY = (ACCOUNTS.key, "valid_from")
+
 
 class AccountSnapshots(StreamJob):
     """Gives the versions of a snapshot at every midnight, however the stream is cut into batches.
 
-    A batch rewinds to the first midnight that sees one of its messages and replays from there.
-    That is normally the coming midnight, so closed history is neither read nor rewritten. The
+    A batch rewinds its own accounts to the first midnight that sees one of its messages, and replays
+    them from there. That is normally the coming midnight, so closed history is not even read. The
     replay reads `staged`, which holds each record that has been an account's latest at a midnight.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.staged = self._table("staged", "closed_on")
-        self.snapshot = self._table("snapshot", "closed_on")
+        self.staged = self._keyed_table("staged", "closed_on", keys=VERSION_KEY)
+        self.snapshot = self._keyed_table("snapshot", "closed_on", keys=VERSION_KEY)
 
     def select(self, stream: DataFrame) -> DataFrame:
         records = ACCOUNTS.records(raw_from_feed(stream, [ACCOUNTS.table]))
@@ -43,21 +45,20 @@ class AccountSnapshots(StreamJob):
             self._replay(batch, first_run)
 
     def _restage(self, batch: MicroBatch, first_run: date) -> None:
-        reopened = self.staged.partitions_from(first_run)
-        seen = batch.rows.unionByName(self.staged.read_like(batch.rows, reopened))
-        best = greatest_per_key(seen, [ACCOUNTS.key, "valid_from"], ["precedence"])
-        _replace(self.staged, reopened, build_versions(best, ACCOUNTS.key, ["precedence"]), batch)
+        reopened = _reopened(self.staged, batch, first_run)
+        seen = batch.rows.unionByName(reopened.select(*batch.rows.columns))
+        best = greatest_per_key(seen, VERSION_KEY, ["precedence"])
+        self.staged.upsert(_dated(build_versions(best, ACCOUNTS.key, ["precedence"])), reopened, batch.notes)
 
     def _replay(self, batch: MicroBatch, first_run: date) -> None:
-        reopened = self.snapshot.partitions_from(first_run)
-        is_replayed = F.col("valid_from") >= midnight(first_run)
-        staged = self.staged.read(self.staged.partitions_from(first_run))
-        replayed = staged.where(is_replayed).select(*ACCOUNTS.columns, "valid_from")
-        in_force = self.snapshot.read_like(replayed, reopened).where(~is_replayed)
+        reopened = _reopened(self.snapshot, batch, first_run)
+        is_replayed, columns = F.col("valid_from") >= midnight(first_run), [*ACCOUNTS.columns, "valid_from"]
+        in_force = reopened.where(~is_replayed).select(*columns)
+        replayed = _reopened(self.staged, batch, first_run).where(is_replayed).select(*columns)
         # Staging has settled which record each run sees, so a later run always has precedence.
         seen = in_force.unionByName(replayed).withColumn("precedence", F.col("valid_from"))
-        versions = build_versions(seen, ACCOUNTS.key, ACCOUNTS.tracked)
-        _replace(self.snapshot, reopened, versions.drop("precedence"), batch)
+        versions = build_versions(seen, ACCOUNTS.key, ACCOUNTS.tracked).drop("precedence")
+        self.snapshot.upsert(_dated(versions), reopened, batch.notes)
 
     def result(self) -> DataFrame:
         key, *values = ACCOUNTS.columns
@@ -65,8 +66,12 @@ class AccountSnapshots(StreamJob):
         return versions.select(key, "valid_from", *values, "valid_to", "updated_at", "scd_id")
 
 
-def _replace(
-    table: StoredTable, partitions: set[Partition], versions: DataFrame, batch: MicroBatch
-) -> None:
-    draft = table.draft(versions.withColumn("closed_on", F.to_date("valid_to")))
-    table.publish(draft, replacing=partitions, notes=batch.notes)
+def _reopened(table: KeyedTable, batch: MicroBatch, first_run: date) -> DataFrame:
+    """The stored versions of the batch's accounts that had not ended before `first_run`."""
+    if not table.exists():
+        return batch.rows.limit(0).withColumn("closed_on", F.lit(None).cast("date"))
+    return batch.related(table.read(table.partitions_from(first_run)), ACCOUNTS.key)
+
+
+def _dated(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("closed_on", F.to_date("valid_to"))

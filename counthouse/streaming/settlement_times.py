@@ -7,7 +7,6 @@ from counthouse.functions.buckets import id_bucket
 from counthouse.functions.transactions import PENDING
 from counthouse.operators.latest import first_per_key
 from counthouse.operators.skew import join_lookup
-from counthouse.operators.upsert import merge
 from counthouse.plans.feed.decode import table_changes
 from counthouse.plans.feed.replay import LOG_ORDER
 from counthouse.streaming.job import MicroBatch, StreamJob
@@ -25,8 +24,8 @@ class SettlementTimes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.statuses = self._table("statuses", "bucket")
-        self.settlements = self._table("settlements", "bucket")
+        self.statuses = self._table("statuses", "bucket", sort_by=["id"])
+        self.settlements = self._keyed_table("settlements", "bucket", keys=["transaction_id"])
 
     def select(self, stream: DataFrame) -> DataFrame:
         status = F.when(F.col("is_delete"), DELETED).otherwise(F.col("status"))
@@ -43,7 +42,7 @@ class SettlementTimes(StreamJob):
         if batch.is_new_to(self.settlements):
             nearby = self.statuses.read(self.statuses.partitions_of(batch.rows))
             settled = _settlements(materialize(batch.related(nearby, "id")))
-            merge(self.settlements, settled, ["transaction_id"], notes=batch.notes)
+            self.settlements.upsert(settled, notes=batch.notes)
 
     def result(self) -> DataFrame:
         return self.settlements.read().drop("bucket")
