@@ -1,30 +1,44 @@
-"""Expanding matches between groups into matches between their members."""
+"""Joins whose result is much larger than their input, because every match is asked for."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counthouse.operators.skew import join_lookup
+from counthouse.operators.skew import join_lookup, shuffle_partitions
+
+ROWS_PER_SHARD = 200
 
-MEMBERS_PER_SHARD = 500
+
+def join_in_shards(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """An inner join in which many tasks produce the matches of a key that is frequent on both sides.
+
+    Spark sizes tasks by their input, so it would leave such a key to one of them. Here the key's
+    left rows are dealt into shards by `left_id`, and its right rows go to every shard. The fixed
+    number of partitions and the hint keep Spark from gathering the shards again.
+    """
+    keys = list(keys)
+    shards = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+    dealt = join_lookup(left, shards, keys).withColumn("_shard", F.pmod(F.xxhash64(left_id), "_shards"))
+    copied = join_lookup(right, shards, keys).selectExpr("*", "explode(sequence(0, _shards - 1)) AS _shard")
+    # One key of one type: if Spark dropped or cast a part of it, it would shuffle both sides anew.
+    shard = F.struct(*keys, "_shard").cast(dealt.select(*keys, "_shard").schema.toNullable())
+    dealt, copied = (
+        side.withColumn("_shard", shard).repartition(shuffle_partitions(left), "_shard") for side in (dealt, copied)
+    )
+    return copied.drop(*keys).join(dealt.hint("merge"), "_shard").drop("_shard", "_shards")
 
 
 def member_pairs(
-    members: DataFrame, matches: DataFrame, members_per_shard: int = MEMBERS_PER_SHARD
+    members: DataFrame, matches: DataFrame, members_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
     """The pairs `id` < `other_id` whose groups match, each with the smaller id's `group`.
 
     `members` has `id` and `group`; `matches` has `group` and `other_group`, in both directions.
-    Nothing is compared here: the join yields only what was asked for. A large group is dealt
-    into shards, so that its pairs are produced by many tasks.
+    Nothing is compared here: the join yields only what was asked for.
     """
-    shards = members.groupBy("group").agg(F.ceil(F.count("*") / members_per_shard).alias("shards"))
-    dealt = join_lookup(members, shards, "group").select(
-        "id", "group", F.pmod(F.xxhash64("id"), "shards").alias("shard")
-    )
-    partners = (
-        matches.join(shards, "group")
-        .select("group", "other_group", F.explode(F.expr("sequence(0, shards - 1)")).alias("shard"))
-        .join(members.selectExpr("id AS other_id", "`group` AS other_group"), "other_group")
-    )
-    pairs = dealt.join(partners, ["group", "shard"]).where("id < other_id")
-    return pairs.select("id", "other_id", "group")
+    partners = matches.join(members.selectExpr("id AS other_id", "`group` AS other_group"), "other_group")
+    pairs = join_in_shards(members, partners, ["group"], "id", members_per_shard)
+    return pairs.where("id < other_id").select("id", "other_id", "group")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from counthouse.functions.dates import days_around
 from counthouse.functions.transactions import settled_transfers
+from counthouse.operators.pairs import join_in_shards
 from counthouse.streaming.job import MicroBatch, StreamJob
 
 PASSING_TIME = timedelta(hours=1)
@@ -65,7 +66,7 @@ def _passed_on(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
     )
     in_at, out_at = F.col("in_at"), F.col("out_at")
     return (
-        arrivals.join(departures, ["account_id", "amount", "hour"])
+        join_in_shards(arrivals, departures, ["account_id", "amount", "hour"], "in_id")
         .where((out_at > in_at) & (out_at <= in_at + PASSING_TIME))
         .select("in_id", "out_id", "from_account", "account_id", "to_account", "amount", in_at, out_at)
     )

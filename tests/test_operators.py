@@ -80,6 +80,13 @@ def test_sharded_groups_give_every_pair_once(spark):
     assert rows_of(pairs, "id", "other_id") == expected
 
 
+def test_no_task_makes_half_the_pairs_of_one_large_group(spark):
+    members = spark.range(4000, numPartitions=1).selectExpr("id", "'one mailbox' AS `group`")
+    pairs = member_pairs(members, frame(spark, "group string, other_group string", [("one mailbox",) * 2]))
+    by_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 4000 * 3999 // 2 and max(by_task) < sum(by_task) / 2
+
+
 def test_nulls_fail_only_the_not_null_check(spark):
     rows = frame(spark, "kind string, parent int", [("A", 1), ("a", 2), ("a", -1), (None, None)])
     assert rows_of(failing_values(rows, [NotNull("kind"), AcceptedValues("kind", ["A"])])) == [
