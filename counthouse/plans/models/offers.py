@@ -1,24 +1,25 @@
 """Products to offer each client unit next, learned from what is held together.
 
-The model predicts every product from all the others by ridge regression, which has a closed form
-(Steck, "Embarrassingly shallow autoencoders for sparse data"). It needs nothing but the numbers of
-units that hold each two products, a matrix whose size does not depend on the number of units.
+Each product that a unit holds votes for those that its other holders have (Deshpande and Karypis,
+"Item-based top-N recommendation algorithms"). The model is a sparse table of product pairs, counted
+and applied by joins, so every product is an input and a candidate.
 """
 
-from collections.abc import Callable, Iterator
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counthouse.operators.ordered import OrderedGroups
+from counthouse.operators.pairs import join_in_shards
+from counthouse.operators.skew import join_lookup
 from counthouse.plans.organisation import is_real_unit
 from counthouse.workspace import materialize
 
-MODELLED_PRODUCTS = 500
-RIDGE_PENALTY = 30.0
+# Chosen by how well the holdings of September to November 2024 foretold take-ups until February 2025.
+BASKET_DAMPING = 0.5
+POPULARITY_DAMPING = 0.75
+PRIOR_HOLDERS = 20
 
 
 def holdings(margins: DataFrame, day: date) -> DataFrame:
@@ -27,85 +28,58 @@ def holdings(margins: DataFrame, day: date) -> DataFrame:
     return held.select("c_nuc", "c_produto").distinct()
 
 
-def best_offers(
-    held: DataFrame, offers: int = 3, modelled_products: int = MODELLED_PRODUCTS
-) -> DataFrame:
+def best_offers(held: DataFrame, offers: int = 3) -> DataFrame:
     """For each unit in `holdings`, the most promising products that it lacks, by `offer_rank`.
 
-    The model covers the most widely held products. A unit that lacks too few of those is offered
-    the others by their number of holders.
+    Units that hold the same products share a basket, which is counted and scored once. Ties, and
+    products for which nothing votes, go by their number of holders and then by their code.
     """
-    held = materialize(held)
-    catalogue = materialize(_by_popularity(held))
-    products = catalogue.count()
+    units = materialize(held.groupBy("c_nuc").agg(F.sort_array(F.collect_set("c_produto")).alias("products")))
     baskets = materialize(
-        held.join(catalogue, "c_produto").groupBy("c_nuc").agg(F.collect_set("place").alias("basket"))
+        units.groupBy("products").agg(F.min("c_nuc").alias("basket"), F.count("*").alias("units"))
     )
-    weights = _fit(_joint_holders(baskets, min(products, modelled_products)))
-
-    # The first products by popularity, enough of them to leave `offers` that the unit lacks.
-    popular = F.sequence(F.lit(0), F.least(F.size("basket") + offers, F.lit(products)) - 1)
-    lacking = F.array_except(F.concat(_best_places(weights, offers), popular), "basket")
-    return (
-        baskets.select("c_nuc", F.posexplode(F.slice(lacking, 1, offers)).alias("before", "place"))
-        .join(catalogue, "place")
-        .select("c_nuc", (F.col("before") + 1).alias("offer_rank"), "c_produto")
+    entries = baskets.selectExpr("basket", "units", "size(products) AS size", "explode(products) AS product")
+    catalogue = materialize(_by_popularity(entries))
+
+    votes = join_in_shards(entries, _affinities(entries, catalogue), ["product"], "basket")
+    # The most popular products, enough of them to leave `offers` that the basket lacks.
+    popular = baskets.select("basket", F.expr(f"explode(sequence(1, size(products) + {offers})) AS place"))
+    scores = (
+        votes.select("basket", "candidate", "affinity")
+        .union(popular.join(catalogue, "place").selectExpr("basket", "product", "0D"))
+        .groupBy("basket", F.col("candidate").alias("product"))
+        # Equal scores must stay equal in whatever order their votes were added.
+        .agg(F.sum("affinity").cast("float").alias("score"))
+        .join(entries, ["basket", "product"], "left_anti")
+        .join(catalogue, "product")
     )
+    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "place")
+    ranked = scores.withColumn("offer_rank", F.row_number().over(best_first))
+    chosen = ranked.where(F.col("offer_rank") <= offers)
+    offered = join_lookup(units.join(baskets, "products"), chosen, "basket")
+    return offered.selectExpr("c_nuc", "offer_rank", "product AS c_produto")
 
 
-def _by_popularity(held: DataFrame) -> DataFrame:
-    """Each product's `place` from 0, the most widely held first."""
-    products = OrderedGroups.of_few(held.groupBy("c_produto").count(), [], [F.desc("count"), "c_produto"])
-    numbered = products.with_row_number("number").to_frame()
-    return numbered.select("c_produto", (F.col("number") - 1).cast("int").alias("place"))
-
-
-def _flagger(size: int) -> Callable[[pd.Series], np.ndarray]:
-    """A function that turns baskets into a matrix with a flag for each of the first `size` places."""
-
-    def as_flags(baskets: pd.Series) -> np.ndarray:
-        units = np.repeat(np.arange(len(baskets)), baskets.map(len))
-        # Places beyond the model all fall into one spare column.
-        flags = np.zeros((len(baskets), size + 1))
-        flags[units, np.minimum(np.concatenate(baskets.to_numpy()), size)] = 1
-        return flags[:, :size]
-
-    return as_flags
-
-
-def _joint_holders(baskets: DataFrame, size: int) -> np.ndarray:
-    """How many units hold each two products. Every task counts its own units, and Spark adds up."""
-    as_flags = _flagger(size)
+def _by_popularity(entries: DataFrame) -> DataFrame:
+    """Each product's `holders` and its `place` from 1, the most widely held first."""
+    products = entries.groupBy("product").agg(F.sum("units").alias("holders"))
+    return OrderedGroups.of_few(products, [], [F.desc("holders"), "product"]).with_row_number("place").to_frame()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        joint = np.zeros((size, size))
-        for batch in batches:
-            flags = as_flags(batch["basket"])
-            joint += flags.T @ flags
-        cells = np.flatnonzero(joint)
-        yield pd.DataFrame({"cell": cells, "holders": joint.flat[cells]})
 
-    counts = baskets.select("basket").mapInPandas(count, "cell long, holders double")
-    summed = counts.groupBy("cell").agg(F.sum("holders").alias("holders")).toArrow()
-    joint = np.zeros((size, size))
-    joint.flat[summed["cell"].to_numpy()] = summed["holders"].to_numpy()
-    return joint
+def _affinities(entries: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How strongly a `product` points to a `candidate` that some of its holders have.
 
-
-def _fit(joint_holders: np.ndarray) -> np.ndarray:
-    """The weight of each held product (rows) in the score of each other product (columns)."""
-    precision = np.linalg.inv(joint_holders + RIDGE_PENALTY * np.eye(len(joint_holders)))
-    return -precision / np.diag(precision)
-
-
-def _best_places(weights: np.ndarray, offers: int) -> Column:
-    as_flags = _flagger(len(weights))
-
-    @F.pandas_udf("array<int>")
-    def best(baskets: pd.Series) -> pd.Series:
-        held = as_flags(baskets)
-        # Equal scores must stay equal whatever the batch, so that the more popular product wins.
-        scores = np.where(held, -np.inf, (held @ weights).round(9))
-        return pd.Series(list(np.argsort(-scores, axis=1, kind="stable")[:, :offers].astype("int32")))
-
-    return best("basket")
+    A unit that holds much says little about any one pair, and a candidate that many hold anyway
+    says little about the product.
+    """
+    holders = catalogue.select("product", (F.col("holders") + PRIOR_HOLDERS).alias("holders"))
+    affinity = F.col("together") / F.col("holders") / F.pow("candidate_holders", POPULARITY_DAMPING)
+    return (
+        join_in_shards(entries, entries.selectExpr("basket", "product AS candidate"), ["basket"], "product")
+        .where("product <> candidate")
+        .groupBy("product", "candidate")
+        .agg(F.sum(F.col("units") / F.pow("size", BASKET_DAMPING)).alias("together"))
+        .join(holders, "product")
+        .join(holders.toDF("candidate", "candidate_holders"), "candidate")
+        .select("product", "candidate", affinity.alias("affinity"))
+    )

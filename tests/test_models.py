@@ -125,10 +125,17 @@ def test_offers_are_taken_up_more_often_than_the_most_popular_products(bank):
     assert hits >= 1.3 * popular_hits
 
 
-def test_products_beyond_the_model_are_offered_by_popularity(spark):
+def test_the_rarest_of_many_products_still_points_to_its_companion(spark):
+    common = [(1000 + 40 * product + unit, product) for product in range(500) for unit in range(40)]
+    rare = [(unit, product) for unit in range(1, 31) for product in (9001, 9002)]
+    held = frame(spark, "c_nuc bigint, c_produto bigint", [*common, *rare, (31, 9001)])
+    assert rows_of(offers.best_offers(held).where("c_nuc = 31")) == [(31, 1, 9002), (31, 2, 0), (31, 3, 1)]
+
+
+def test_a_unit_is_offered_only_what_it_lacks(spark):
     baskets = {1: [10, 20, 30, 40, 50], 2: [10, 20, 30, 40], 3: [10, 20, 30], 4: [10, 20], 5: [10]}
     held = frame(spark, "c_nuc bigint, c_produto bigint", [(u, p) for u in baskets for p in baskets[u]])
-    assert rows_of(offers.best_offers(held, offers=2, modelled_products=2)) == [
+    assert rows_of(offers.best_offers(held, offers=2)) == [
         (2, 1, 50),
         (3, 1, 40),
         (3, 2, 50),
