@@ -5,43 +5,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counthouse.functions.columns import in_layout
 from counthouse.plans.feed.decode import image_id
-from counthouse.plans.feed.landing import LANDED_CHANGE, LandingArea
-from counthouse.sources.stored_table import StoredTable
+from counthouse.plans.feed.landing import (
+    FILE_NAMES,
+    LANDED_CHANGE,
+    RECORDS,
+    LandingArea,
+    file_name,
+    with_file_facts,
+)
 from counthouse.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 FOLDER = ["table_name", "date"]
-
-
-def landing_archive(spark: SparkSession, path: str) -> StoredTable:
-    """The compacted copy of a landing area, in the same layout by table and date."""
-    return StoredTable(spark, path, partition_by=FOLDER)
+COMPACTED = {"holds": "string", "table_name": "string", "date": "date", **LANDED_CHANGE, "file_name": "string"}
 
 
 def compact_landing(
-    landing: LandingArea,
-    archive: StoredTable,
-    since: date | None = None,
-    target_bytes: int = TARGET_FILE_BYTES,
+    landing: LandingArea, since: date | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact the date folders from `since` on into the archive, and report on each of them.
+    """Compact the date folders from `since` on that have new small files, and report on each of them.
 
-    The large files go to a table of their own: beside the small ones, readers would see every
-    record twice and the raw load would take them for new. They are published in one step, and
-    only if every folder holds as many records as before.
+    The large files are published in one step with the names of the small ones that they replace,
+    and only if every folder holds as many records as before. From then on readers of the landing
+    area leave those small files closed, and a retention policy may remove them once they are loaded.
     """
-    records = landing.read_changes().withColumnRenamed("landing_date", "date")
-    if since:
-        records = records.where(F.col("date") >= since)
+    compacted = landing.compacted
+    records = landing.read_files(landing.uncompacted_files(since)).withColumnRenamed("landing_date", "date")
+    names = materialize(records.select(*FOLDER, file_name("source_file").alias("file_name")).distinct())
+    touched = compacted.partitions_of(_holding(RECORDS, names))
+    if compacted.exists():
+        earlier = with_file_facts(compacted.read(touched)).withColumnRenamed("landing_date", "date")
+        records = records.unionByName(earlier)
     folders = materialize(_inventory(records))
-    draft = archive.draft(_one_task_per_file(records, folders, target_bytes), rebalance=False)
+    dealt = _one_task_per_file(records, folders, target_bytes)
+    draft = compacted.draft(_holding(RECORDS, dealt), rebalance=False)
 
-    written = _contents(archive.read_draft(draft))
+    written = _contents(compacted.read_draft(draft))
     report = materialize(folders.join(written, FOLDER, "full"))
     if mismatch := report.where("records IS DISTINCT FROM records_before").head():
         raise RuntimeError(f"Compaction changed a record count and was not published: {mismatch}")
-    archive.publish(draft, replacing=archive.partitions_of(folders))
+    compacted.publish(draft, compacted.draft(_holding(FILE_NAMES, names.drop(*FOLDER))), replacing=touched)
     return report.select(
         "table_name",
         F.col("date").alias("landing_date"),
@@ -54,12 +59,16 @@ def compact_landing(
     )
 
 
+def _holding(content: str, rows: DataFrame) -> DataFrame:
+    return in_layout(rows.withColumn("holds", F.lit(content)), COMPACTED)
+
+
 def _inventory(records: DataFrame) -> DataFrame:
-    files = records.groupBy(*FOLDER, "file").count()
+    files = records.groupBy(*FOLDER, "source_file", "bytes").count()
     return files.groupBy(*FOLDER).agg(
         F.count("*").alias("files_before"),
         F.sum("count").alias("records_before"),
-        F.sum("file.size").alias("bytes"),
+        F.sum("bytes").alias("bytes"),
     )
 
 
@@ -69,7 +78,8 @@ def _one_task_per_file(records: DataFrame, folders: DataFrame, target_bytes: int
     tasks = max(all_bytes // target_bytes + 1, records.sparkSession.sparkContext.defaultParallelism)
     file_number = F.pmod(F.xxhash64("msg_id"), F.ceil(F.col("bytes") / target_bytes))
     task = F.pmod(F.hash(*FOLDER) + file_number, tasks).cast("int")
-    return records.join(folders, FOLDER).repartitionById(tasks, task).select(*FOLDER, *LANDED_CHANGE)
+    sized = records.drop("bytes").join(folders, FOLDER)
+    return sized.repartitionById(tasks, task).select(*FOLDER, *LANDED_CHANGE)
 
 
 def _contents(compacted: DataFrame) -> DataFrame:

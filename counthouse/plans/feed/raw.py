@@ -1,117 +1,146 @@
 """Raw tables: every landed record as one semi-structured value, whatever its fields.
 
-A raw record has its `table_name`, the variant `image`, its place in the feed (`lsn`, `msg_id`),
-the time it `arrived_at`, and the time and date of its load (`loaded_at`, `load_date`).
+A raw record has its `table_name`, the variant `image`, the time it `arrived_at`, and the time and
+date of its load (`loaded_at`, `load_date`). One whose `origin` is the feed has its place there
+(`lsn`, `msg_id`, `committed_at`). A row of an extract has no lsn; the time of the extract is its
+`committed_at` and, in microseconds, its `msg_id`.
 """
 
-from collections import ChainMap
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from counthouse.functions.columns import in_layout
+from counthouse.operators.union import union_all
 from counthouse.plans.feed.decode import TOPIC_PREFIX, images
-from counthouse.plans.feed.landing import LANDED_CHANGE, LandingArea
+from counthouse.plans.feed.landing import LANDED_CHANGE, LandingArea, file_facts, file_name
 from counthouse.sources.catalog import FILES_PER_BATCH
-from counthouse.sources.folder import Folder
+from counthouse.sources.parquet_files import damaged_files, file_schema, load_files, row_as_variant
 from counthouse.sources.schemas import OPERATIONAL, Columns, ddl
-from counthouse.streaming.job import start
+from counthouse.streaming.job import MicroBatch, StreamJob
+
+FEED, EXTRACT = "feed", "extract"
 
 RAW_RECORD: Columns = {
     **LANDED_CHANGE,
+    "origin": "string",
     "landing_date": "date",
     "source_file": "string",
     "loaded_at": "timestamp",
     "table_name": "string",
     "load_date": "date",
 }
+CORRUPT_FILE: Columns = {"source_file": "string", "bytes": "bigint", "found_at": "timestamp"}
 
-# A row in plain columns has no log position. It ranks below every change, so that the feed can
-# update it, and among its kind by the time of its file.
-BEFORE_THE_LOG = -1
-
-# Spark skips files that are older than this, counted from the newest. No file is too old to load.
-ANY_AGE = "36500d"
 
+class RawTables(StreamJob):
+    """The raw tables, and the job that loads them from a stream of the names of landing files.
 
-class RawTables:
-    """The raw tables, each in its own folder.
-
-    Landed changes describe themselves. For files of plain rows, such as extracts, `tables` declares
-    each table's columns and types.
+    The checkpoint remembers the files, so none is loaded twice, even after a stop. Each file is read
+    by its own columns and types. Only a corrupt file is passed over, and it is recorded; any other
+    error fails the batch, which the next start takes up again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Columns] = OPERATIONAL):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.tables = tables
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.corrupt = self._table("corrupt_files")
+        self.records = self._table("records", "table_name", "load_date")
 
     def load(
         self, landing: LandingArea, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
     ) -> StreamingQuery:
-        """Append the records of all landing files that were not loaded yet, past corrupt ones.
-
-        The checkpoint remembers the files and the sink commits whole batches, so no file is loaded
-        twice, even after a stop. Without `every`, the stream ends when it has caught up.
-        """
-        any_file = ddl(ChainMap(LANDED_CHANGE, *self.tables.values()))
+        """Append the records of all new landing files. Without `every`, end after catching up."""
+        return self.start(landing.file_stream(files_per_batch), every)
 
-        def reader() -> DataStreamReader:
-            return self.spark.readStream.schema(any_file).options(
-                ignoreCorruptFiles=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
-            )
-
-        files = landing.change_files(reader()).unionByName(landing.extract_files(reader()))
-        sink = _raw_records(files, self.tables).writeStream.format("parquet").option("path", self.path)
-        return start(sink.partitionBy("table_name", "load_date"), f"{self.path}/_checkpoint", every)
+    def append(self, records: DataFrame) -> None:
+        """Load records that come from no landing file, such as those of `raw_from_feed`."""
+        self.records.append(_stamped(records))
 
     def exists(self) -> bool:
-        return Folder(self.spark, self.path).has("_spark_metadata")
+        return self.records.exists()
 
     def read(self) -> DataFrame:
         """All raw records. Filters on `table_name` and `load_date` skip whole folders."""
-        return self.spark.read.schema(ddl(RAW_RECORD)).parquet(self.path)
+        return self.records.read_like(self._no_rows(RAW_RECORD))
 
-    def unloaded_files(self, landing: LandingArea) -> DataFrame:
-        """The landing files of which no record is here: new, empty, uncommitted or unreadable ones.
+    def corrupt_files(self) -> DataFrame:
+        return self.corrupt.read_like(self._no_rows(CORRUPT_FILE))
 
-        A load passes over a file that it cannot read, so this is where such a file shows up.
-        """
-        # Listings and commit logs spell the same root differently, so the ends of paths are compared.
-        name = F.substring_index("source_file", "/", -3).alias("name")
+    def unloaded_files(self, landing: LandingArea) -> DataFrame:
+        """The landing files of which no record is here: corrupt ones, or else new, empty or uncommitted."""
+        name = file_name("source_file").alias("name")
         listed = landing.all_files().selectExpr("path AS source_file", "bytes").select("*", name)
-        return listed.join(self.read().select(name).distinct(), "name", "left_anti").drop("name")
-
-
-def _raw_records(files: DataFrame, tables: Mapping[str, Columns]) -> DataFrame:
-    is_change = F.isnotnull("image")
-    file_position = F.unix_micros("file.written_at")
-    return files.select(
-        F.when(is_change, F.col("msg_id")).otherwise(file_position).alias("msg_id"),
-        F.coalesce("arrived_at", "file.written_at").alias("arrived_at"),
-        F.when(is_change, F.col("lsn")).otherwise(BEFORE_THE_LOG).alias("lsn"),
-        F.coalesce("image", *(_columns_as_image(*table) for table in tables.items())).alias("image"),
-        "landing_date",
-        F.col("file.path").alias("source_file"),
-        F.current_timestamp().alias("loaded_at"),
-        "table_name",
-        F.current_date().alias("load_date"),
-    ).where(F.isnotnull("image"))
-
-
-def _columns_as_image(table: str, columns: Columns) -> Column:
-    """A row in plain columns as the feed would carry it, with times in epoch microseconds."""
-    fields = [
-        F.unix_micros(name).alias(name) if data_type == "timestamp" else name
-        for name, data_type in columns.items()
-    ]
-    return F.when(F.col("table_name") == table, F.to_variant_object(F.struct(*fields)))
+        corrupt = self.corrupt_files().select(name, F.lit(True).alias("is_corrupt"))
+        unloaded = listed.join(self.read().select(name).distinct(), "name", "left_anti")
+        return unloaded.join(corrupt, "name", "left").drop("name").fillna(False)
+
+    def select(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply(self, batch: MicroBatch) -> None:
+        if not batch.is_new_to(self.records):
+            return
+        schemas = {file.path: file_schema(self.spark, file.path, file.bytes) for file in batch.rows.collect()}
+        try:
+            self._load_files(batch, schemas)
+        except (Py4JJavaError, PySparkException):
+            suspects = [path for path, schema in schemas.items() if schema is not None]
+            if not (damaged := damaged_files(self.spark, suspects)):
+                raise
+            self._load_files(batch, schemas | dict.fromkeys(damaged))
+
+    def result(self) -> DataFrame:
+        return self.read()
+
+    def _load_files(self, batch: MicroBatch, schemas: Mapping[str, pa.Schema | None]) -> None:
+        layouts = defaultdict(list)
+        for path, schema in schemas.items():
+            layouts[schema].append(path)
+        corrupt = layouts.pop(None, [])
+        parts = [_stamped(_read_records(self.spark, paths, schema)) for schema, paths in layouts.items()]
+        draft = self.records.draft(union_all([self._no_rows(RAW_RECORD), *parts]))
+        if corrupt and batch.is_new_to(self.corrupt):
+            found = batch.rows.where(F.col("path").isin(corrupt)).withColumn("found_at", F.current_timestamp())
+            self.corrupt.append(in_layout(found, CORRUPT_FILE), batch.notes)
+        self.records.publish(draft, notes=batch.notes)
+
+    def _no_rows(self, columns: Columns) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet().limit(0)
+
+
+def _read_records(spark: SparkSession, paths: Sequence[str], schema: pa.Schema) -> DataFrame:
+    """The records of files with one layout: landed changes, or rows in plain columns."""
+    rows = load_files(spark.read.format("parquet"), paths)
+    file = file_facts(rows)
+    if ("image", "variant") in rows.dtypes and set(rows.columns) <= set(LANDED_CHANGE):
+        record = {name: F.col(name) for name in rows.columns} | {"origin": F.lit(FEED)}
+    else:
+        extracted_at = F.coalesce(file["extracted_at"], file["written_at"])
+        record = {
+            "msg_id": F.unix_micros(extracted_at),
+            "arrived_at": file["written_at"],
+            "committed_at": extracted_at,
+            "image": row_as_variant(rows, schema),
+            "origin": F.lit(EXTRACT),
+        }
+    record |= {name: file[name] for name in ("table_name", "landing_date", "source_file")}
+    return rows.select(*(value.alias(name) for name, value in record.items()))
+
+
+def _stamped(records: DataFrame) -> DataFrame:
+    stamps = {"loaded_at": F.current_timestamp(), "load_date": F.current_date()}
+    return in_layout(records.withColumns(stamps), RAW_RECORD)
 
 
 def raw_from_feed(messages: DataFrame, tables: Sequence[str] = tuple(OPERATIONAL)) -> DataFrame:
     """Raw records straight from stored messages, as if each had been loaded on arrival."""
     records = images(messages, [TOPIC_PREFIX + table for table in tables])
     return records.withColumns(
-        {"loaded_at": F.col("arrived_at"), "load_date": F.to_date("arrived_at")}
+        {"origin": F.lit(FEED), "loaded_at": F.col("arrived_at"), "load_date": F.to_date("arrived_at")}
     )

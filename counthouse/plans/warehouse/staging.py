@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counthouse.functions.json_fields import read_field
-from counthouse.operators.latest import greatest_per_key
+from counthouse.operators.latest import first_per_key, greatest_per_key
+from counthouse.plans.feed.raw import EXTRACT
 
 ID_AS_TEXT = "id as text"
 
+# Where records are ranked by log position alone, a row of an extract comes before every change.
+BEFORE_THE_LOG = -1
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -29,14 +33,29 @@ class Entity:
 
     def records(self, raw: DataFrame) -> DataFrame:
         """Every raw record of the table, typed, with its place in the feed."""
-        typed = [_read(*field).alias(name) for name, field in self.columns.items()]
-        own = raw.where(F.col("table_name") == self.table)
-        return own.select(*typed, "lsn", "msg_id", "arrived_at")
+        lsn = F.when(F.col("origin") == EXTRACT, BEFORE_THE_LOG).otherwise(F.col("lsn"))
+        return self._typed(raw, lsn.alias("lsn"), "msg_id", "arrived_at")
 
     def latest(self, raw: DataFrame) -> DataFrame:
         """One record per key. Records without a key count as one more key."""
         return greatest_per_key(self.records(raw), [self.key], self.precedence)
 
+    def latest_with_extracts(self, raw: DataFrame) -> DataFrame:
+        """Like `latest`, with its `origin`, for a raw table in which an extract may be ahead of the feed.
+
+        A key's latest change meets its latest extract row. Where the log position would decide, the
+        change wins only if it was committed at or after the time of the extract.
+        """
+        records = self._typed(raw, "lsn", "msg_id", "committed_at", "origin")
+        finalists = greatest_per_key(records, [self.key, "origin"], self.precedence)
+        by_value = [F.desc_nulls_first(name) for name in self.precedence if name in self.columns]
+        by_commit = [F.desc_nulls_last("committed_at"), F.col("origin") == EXTRACT]
+        return first_per_key(finalists, [self.key], [*by_value, *by_commit])
+
+    def _typed(self, raw: DataFrame, *others: Column | str) -> DataFrame:
+        typed = [_read(*field).alias(name) for name, field in self.columns.items()]
+        return raw.where(F.col("table_name") == self.table).select(*typed, *others)
+
 
 def _read(field: str, data_type: str) -> Column:
     if data_type == ID_AS_TEXT:
@@ -103,6 +122,13 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
     return _as_view(TRANSACTIONS, TRANSACTIONS.records(raw))
 
 
+def stage_all(raw: DataFrame) -> None:
+    """Offer all three views over raw tables that may hold extracts besides the feed."""
+    for entity in (CUSTOMERS, ACCOUNTS):
+        _as_view(entity, entity.latest_with_extracts(raw))
+    stage_transactions(raw)
+
+
 def _as_view(entity: Entity, records: DataFrame) -> DataFrame:
     staged = records.select(*entity.columns, F.current_timestamp().alias("load_timestamp"))
     staged.createOrReplaceTempView(f"stg_{entity.table}")
