@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from counthouse.plans.feed.compaction import compact_landing
 from counthouse.plans.feed.decode import TOPICS
 from counthouse.plans.quality.marts import check_marts
+from counthouse.plans.warehouse.erasure import deleted_customers
 from counthouse.registry import available_queries
 from counthouse.session import build_session
 from counthouse.sources.catalog import Sources
@@ -107,9 +108,8 @@ def _unloaded(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy the landed changes into an archive of large files."""
-    platform = Store(spark, args.store).platform
-    compact_landing(platform.landing, platform.archive, args.since).show()
+    """Rewrite the small files of landed changes into large ones."""
+    compact_landing(Store(spark, args.store).platform.landing, args.since).show()
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +118,25 @@ def _warehouse(spark: SparkSession, args: Namespace) -> None:
     platform.warehouse.run(platform.raw.read(), _run_time(args), args.nightly)
 
 
+def _summary(spark: SparkSession, args: Namespace) -> None:
+    """Merge the transaction fact and correct its daily summary."""
+    store = Store(spark, args.store)
+    store.summary.run(store.platform.raw.read(), _run_time(args))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> int:
+    """Erase the customers that the feed deletes; list old copies and exit with 1 while any remain."""
+    customers = deleted_customers(Sources(spark, args.sources).messages())
+    old_copies = Store(spark, args.store).erasure.run(customers)
+    print(*old_copies, sep="\n")
+    return 1 if old_copies else 0
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table reads any more."""
+    print(*Store(spark, args.store).unused_folders(), sep="\n")
+
+
 def _check_marts(spark: SparkSession, args: Namespace) -> int:
     """Run the marts' column tests, and exit with 1 if any fails."""
     return 0 if check_marts(Store(spark, args.store).platform.warehouse).passed else 1
@@ -138,6 +157,11 @@ def _profitability(spark: SparkSession, args: Namespace) -> None:
         fact.backfill(sources, args.between)
 
 
+def _risk_return(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the mart of each loan's monthly risk and return."""
+    Store(spark, args.store).risk_return.refresh(Sources(spark, args.sources))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job."""
     if args.job in MESSAGE_JOBS:
@@ -191,9 +215,13 @@ def _parser() -> ArgumentParser:
     command("unloaded", _unloaded, ["--store"])
     command("compact", _compact, ["--store"], ["--since"])
     command("warehouse", _warehouse, ["--store"], ["--run-time", "--nightly"])
+    command("summary", _summary, ["--store"], ["--run-time"])
+    command("erase", _erase, ["--sources", "--store"])
+    command("unused", _unused, ["--store"])
     command("check-marts", _check_marts, ["--store"])
     command("indicator", _indicator, ["--sources", "--store"], ["--date"])
     command("profitability", _profitability, ["--sources", "--store"], ["--date|--between"])
+    command("risk-return", _risk_return, ["--sources", "--store"])
     stream = command("stream", _stream, ["--sources|--kafka", "--store"], ["--every"])
     stream.add_argument("job", choices=[*MESSAGE_JOBS, *TRANSACTION_JOBS])
     return parser

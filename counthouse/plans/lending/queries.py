@@ -10,6 +10,7 @@ from counthouse.plans.lending import delinquency, population, portfolio, preappr
 from counthouse.plans.lending.indicator import BorrowerIndicator, branch_counts, rank_branches
 from counthouse.plans.lending.installments import last_installments
 from counthouse.plans.lending.responsibility import branch_periods
+from counthouse.plans.lending.risk_return import RiskReturnMart
 from counthouse.sources.catalog import Sources
 from counthouse.workspace import new_work_folder
 
@@ -117,3 +118,10 @@ def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_branch_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each branch was responsible for each client unit."""
     return branch_periods(Sources(spark, data_dir).unit_branches())
+
+
+def loan_risk_return_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's monthly situation, margin, weighted assets and impairment, and its earnings so far."""
+    mart = RiskReturnMart(spark, new_work_folder(spark, "risk-return"))
+    mart.refresh(Sources(spark, data_dir))
+    return mart.read()

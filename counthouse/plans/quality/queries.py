@@ -9,6 +9,7 @@ from counthouse.plans.quality import deliveries, marts, raw_records
 from counthouse.plans.warehouse.daily import Warehouse
 from counthouse.plans.warehouse.queries import end_of_feed
 from counthouse.sources.catalog import Sources
+from counthouse.sources.stored_table import StoredTable
 from counthouse.workspace import materialize, new_work_folder
 
 
@@ -27,6 +28,17 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records.missing_parents(images(Sources(spark, data_dir).messages()))
 
 
+def dq_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email addresses that different customers share in the feed, against the schema's unique rule."""
+    return raw_records.shared_emails(raw_from_feed(Sources(spark, data_dir).messages(), ["customers"]))
+
+
+def dq_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text fields of raw records against the schema's length limits."""
+    findings = StoredTable(spark, new_work_folder(spark, "overlong-values"))
+    return raw_records.check_text_lengths(images(Sources(spark, data_dir).messages()), findings)
+
+
 def fill_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw account and transaction records with the operational schema's defaults applied."""
     return raw_records.with_defaults(images(Sources(spark, data_dir).messages()))

@@ -1,13 +1,18 @@
 """The operational schema's rules, applied to the images that reached the warehouse."""
 
 from decimal import Decimal
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counthouse.operators.checks import broken_rules, orphans
+from counthouse.operators.latest import greatest_per_key
+from counthouse.operators.skew import join_lookup
 from counthouse.operators.union import union_all
 from counthouse.plans.feed.decode import image_field, image_id
+from counthouse.plans.warehouse.staging import CUSTOMERS
+from counthouse.sources.stored_table import StoredTable
 from counthouse.workspace import materialize
 
 REQUIRED_FIELDS = {
@@ -25,6 +30,17 @@ DEFAULTS = {
     ("transactions", "status"): "COMPLETED",
 }
 
+# The most characters that the operational schema allows in each text column.
+LENGTH_LIMITS = {
+    ("customers", "first_name"): 100,
+    ("customers", "last_name"): 100,
+    ("customers", "email"): 255,
+    ("accounts", "account_type"): 50,
+    ("accounts", "currency"): 3,
+    ("transactions", "txn_type"): 50,
+    ("transactions", "status"): 20,
+}
+
 
 def _is_of(table: str) -> Column:
     return F.col("table_name") == table
@@ -98,3 +114,68 @@ def with_defaults(images: DataFrame) -> DataFrame:
             for (table, name), default in DEFAULTS.items()
         }
     )
+
+
+def shared_emails(raw: DataFrame) -> DataFrame:
+    """Each customer and email of theirs, past or present, that another customer has had too.
+
+    The `finding` is duplicate for the very same text, which the schema forbids, and case_only if
+    only the case of the letters A to Z differs. `is_staged` tells if it is the customer's email now.
+    """
+    records = materialize(CUSTOMERS.records(raw).where("customer_id IS NOT NULL").drop("first_name", "last_name"))
+    latest = greatest_per_key(records, ["customer_id"], CUSTOMERS.precedence)
+    folded = F.translate("email", ascii_uppercase, ascii_lowercase).alias("folded")
+    uses = materialize(
+        records.where(F.isnotnull("email"))
+        .groupBy(folded, "email", "customer_id")
+        .agg(F.min("arrived_at").alias("first_seen"))
+    )
+    spellings = uses.groupBy("folded").agg((F.min("customer_id") < F.max("customer_id")).alias("is_shared"))
+    shared = join_lookup(uses, spellings.where("is_shared"), "folded")
+    return (
+        join_lookup(shared, shared.groupBy("email").agg(F.count("*").alias("customer_count")), "email")
+        .join(latest.selectExpr("customer_id", "email AS staged_email"), "customer_id")
+        .select(
+            "email",
+            F.col("customer_id").cast("bigint"),
+            F.when(F.col("customer_count") > 1, "duplicate").otherwise("case_only").alias("finding"),
+            "customer_count",
+            "first_seen",
+            F.col("email").eqNullSafe(F.col("staged_email")).alias("is_staged"),
+        )
+    )
+
+
+def check_text_lengths(images: DataFrame, findings: StoredTable) -> DataFrame:
+    """Replace `findings` with every overlong value, and return a line for each limited column.
+
+    A length counts code points, without trailing spaces, which the database would cut off.
+    """
+    rule = ("table_name", "column_name", "max_length")
+    limits = [F.struct(*map(F.lit, (*column, limit))) for column, limit in LENGTH_LIMITS.items()]
+    fields = [
+        F.struct(F.lit(name), F.lit(limit), _field(table, name)) for (table, name), limit in LENGTH_LIMITS.items()
+    ]
+    is_too_long = F.col("length") > F.col("max_length")
+    measured = materialize(
+        images.select("*", F.inline(F.array(*fields)).alias("column_name", "max_length", "value"))
+        .where(F.isnotnull("value"))
+        .withColumn("length", F.length(F.rtrim("value")))
+        .select(
+            *rule,
+            "length",
+            F.when(is_too_long, F.struct("msg_id", image_id().alias("record_id"), "value")).alias("finding"),
+        )
+    )
+    findings.overwrite(measured.where(is_too_long).select("table_name", "column_name", "finding.*"))
+    every_rule = images.sparkSession.tvf.inline(F.array(*limits)).toDF(*rule)
+    return (
+        measured.unionByName(every_rule, allowMissingColumns=True)
+        .groupBy(*rule)
+        .agg(
+            F.count("length").alias("checked_values"),
+            F.max("length").alias("longest"),
+            F.count_if(is_too_long).alias("too_long"),
+            F.min("finding.msg_id").alias("first_msg_id"),
+        )
+    )

@@ -5,13 +5,17 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from counthouse.functions.columns import in_layout
 from counthouse.functions.dates import midnight
 from counthouse.operators.union import union_all
+from counthouse.plans import EXTRACT_TIME
 from counthouse.plans.feed.raw import raw_from_feed
 from counthouse.plans.warehouse import reports, staging
 from counthouse.plans.warehouse.daily import FACT, Warehouse
+from counthouse.plans.warehouse.erasure import Erasure, deleted_customers
 from counthouse.plans.warehouse.platform import Platform
 from counthouse.plans.warehouse.staging import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Entity
+from counthouse.plans.warehouse.summary import TransactionSummary
 from counthouse.sources.catalog import FEED, Sources
 from counthouse.workspace import materialize, new_work_folder
 
@@ -19,6 +23,19 @@ FIRST_FACT_RUN = datetime(2025, 6, 1, tzinfo=UTC)
 DAILY_RUNS = (date(2025, 6, 29), date(2025, 6, 30), date(2025, 7, 1))
 RETRIED_RUN = date(2025, 6, 30)
 
+# Tables that lose the same rows in an erasure as the dimensions do.
+MIRRORING_TABLES = ("customers_snapshot", "accounts_snapshot", "dim_accounts_narrow")
+
+# One listing for staged customers and accounts.
+STAGED_LISTING = {
+    **dict.fromkeys(("table_name", "record_id", "origin"), "string"),
+    "lsn": "bigint",
+    **dict.fromkeys(("first_name", "last_name", "email", "customer_id", "account_type"), "string"),
+    "balance": "double",
+    "currency": "string",
+    "created_at": "timestamp",
+}
+
 
 def end_of_feed(sources: Sources) -> datetime:
     """The midnight after the last message: the first run that sees them all."""
@@ -109,3 +126,52 @@ def transactions_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     warehouse = _after_nightly_snapshots(sources, ACCOUNTS, "dim_accounts")
     return reports.with_account_at_the_time(sources.transactions(), warehouse.read("dim_accounts"))
+
+
+def extract_then_feed_staging(
+    spark: SparkSession, data_dir: str, extract_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """The customer and account records that staging keeps of a full extract and the feed together."""
+    sources, platform = Sources(spark, data_dir), Platform(spark, new_work_folder(spark, "platform"))
+    tables = [CUSTOMERS.table, ACCOUNTS.table]
+    platform.landing.land_extract(sources, tables, extract_time)
+    platform.raw.load(platform.landing).awaitTermination()
+    platform.raw.append(raw_from_feed(sources.messages(), tables))
+    return union_all(
+        entity.latest_with_extracts(platform.raw.read())
+        .withColumnRenamed(entity.key, "record_id")
+        .withColumn("table_name", F.lit(entity.table))
+        .transform(in_layout, STAGED_LISTING)
+        for entity in (CUSTOMERS, ACCOUNTS)
+    )
+
+
+def transaction_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary of the transaction fact, created by one run and corrected by two more."""
+    sources = Sources(spark, data_dir)
+    raw = materialize(raw_from_feed(sources.messages(), [ACCOUNTS.table, TRANSACTIONS.table]))
+    summary = TransactionSummary(Warehouse(spark, new_work_folder(spark, "warehouse")))
+    for run_time in (*map(midnight, DAILY_RUNS[:2]), end_of_feed(sources)):
+        summary.run(raw, run_time)
+    return summary.read()
+
+
+def account_holder_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One timeline per account that shows its holder's name and email at every time."""
+    sources = Sources(spark, data_dir)
+    warehouse = Warehouse(spark, new_work_folder(spark, "warehouse"))
+    raw = materialize(raw_from_feed(sources.messages(), [CUSTOMERS.table, ACCOUNTS.table]))
+    warehouse.update_snapshots(raw, end_of_feed(sources), nightly=True)
+    for name in ("dim_accounts", "dim_customers"):
+        warehouse.publish_dimension(name)
+    return reports.holder_history(warehouse.read("dim_accounts"), warehouse.read("dim_customers"))
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build raw tables and warehouse, erase the customers that the source deleted, and list what went."""
+    sources, platform = Sources(spark, data_dir), Platform(spark, new_work_folder(spark, "platform"))
+    platform.raw.append(raw_from_feed(sources.messages()))
+    platform.warehouse.run(platform.raw.read(), end_of_feed(sources), nightly=True)
+    erasure = Erasure(platform.raw, platform.warehouse)
+    erasure.run(deleted_customers(sources.messages()))
+    return erasure.report().where(~F.col("stored_table").isin(*MIRRORING_TABLES))

@@ -7,6 +7,7 @@ from counthouse.functions.money import or_zero
 from counthouse.operators.asof import join_as_of
 from counthouse.operators.union import union_all
 from counthouse.plans.warehouse.daily import DIMENSIONS, FACT, Warehouse
+from counthouse.plans.warehouse.staging import ACCOUNTS, CUSTOMERS
 
 
 def mart_sizes(warehouse: Warehouse) -> DataFrame:
@@ -67,3 +68,24 @@ def with_account_at_the_time(transactions: DataFrame, dim_accounts: DataFrame) -
         event_time="effective_from",
     )
     return dated.join(owners, "account_id", "left").select(*dated.columns, "current_customer_id")
+
+
+def holder_history(dim_accounts: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Each account's versions, cut wherever its holder's name or email changed, with those values.
+
+    A customer's timeline gets an unknown stretch before the first version. It then covers all time,
+    so its overlaps with an account version are that version's pieces, without gaps.
+    """
+    known = dim_customers.selectExpr(
+        "customer_id AS holder_id", "effective_from AS since", "effective_to AS until", *CUSTOMERS.tracked
+    )
+    unknown = known.groupBy("holder_id").agg(F.min("since").alias("until"))
+    overlap = F.expr("customer_id = holder_id AND (since >= effective_to OR until <= effective_from) IS NOT TRUE")
+    return dim_accounts.join(known.unionByName(unknown, allowMissingColumns=True), overlap, "left").select(
+        "account_id",
+        F.greatest("effective_from", "since").alias("valid_from"),
+        F.least("effective_to", "until").alias("valid_to"),
+        *ACCOUNTS.tracked,
+        *CUSTOMERS.tracked,
+        F.isnotnull("since").alias("holder_known"),
+    )

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from counthouse.plans.lending.indicator import BorrowerIndicator
+from counthouse.plans.lending.risk_return import RiskReturnMart
 from counthouse.plans.profitability.fact import ProfitabilityFact
 from counthouse.plans.warehouse import staging
+from counthouse.plans.warehouse.erasure import Erasure
 from counthouse.plans.warehouse.platform import Platform
+from counthouse.plans.warehouse.summary import TransactionSummary
 from counthouse.session import configure
+from counthouse.sources.stored_table import StoredTable
 
 
 class Store:
-    """The core platform, the borrower indicator, the profitability fact and the streams' folders."""
+    """The core platform, the marts that are built on it and on the sources, and the streams' folders."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
@@ -18,25 +22,40 @@ class Store:
         self.platform = Platform(spark, root)
         self.indicator = BorrowerIndicator(spark, f"{root}/indicator")
         self.profitability = ProfitabilityFact(spark, f"{root}/profitability")
+        self.risk_return = RiskReturnMart(spark, f"{root}/risk_return")
+        self.summary = TransactionSummary(self.platform.warehouse)
+        self.erasure = Erasure(self.platform.raw, self.platform.warehouse)
 
     def stream_folder(self, job: str) -> str:
         return f"{self.root}/streams/{job}"
 
     def create_views(self) -> None:
         """Offer each table that has been written to Spark SQL, as it stands now."""
+        warehouse, tables = self.platform.warehouse, self._plain_tables()
+        views: dict[str, DataFrame] = {name: table.read() for name, table in tables.items() if table.exists()}
+        views |= {name: warehouse.read(name) for name, mart in warehouse.marts.items() if mart.exists()}
+        if "raw_records" in views:
+            staging.stage_all(views["raw_records"])
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
+    def unused_folders(self) -> list[str]:
+        """What earlier runs of the batch jobs and the raw load left behind, for a retention policy."""
         warehouse = self.platform.warehouse
-        tables = {
-            **{f"{name}_snapshot": table for name, table in warehouse.snapshots.items()},
+        bookkeeping = (self.platform.landing.compacted, warehouse.owners.table, self.summary.accounts.table)
+        tables = (*self._plain_tables().values(), *warehouse.marts.values(), *bookkeeping)
+        return [folder for table in tables for folder in table.unused_folders()]
+
+    def _plain_tables(self) -> dict[str, StoredTable]:
+        return {
+            "raw_records": self.platform.raw.records,
+            "corrupt_files": self.platform.raw.corrupt,
+            **{f"{name}_snapshot": table for name, table in self.platform.warehouse.snapshots.items()},
+            "transaction_summary": self.summary.table,
+            "erasure_log": self.erasure.log,
             "borrower_detail": self.indicator.detail,
             "borrower_monthly": self.indicator.monthly,
             "borrower_quarterly": self.indicator.quarterly,
             "profitability": self.profitability.table,
+            "loan_risk_return": self.risk_return.table,
         }
-        views: dict[str, DataFrame] = {name: table.read() for name, table in tables.items() if table.exists()}
-        views |= {name: warehouse.read(name) for name, mart in warehouse.marts.items() if mart.exists()}
-        if self.platform.raw.exists():
-            views["raw_records"] = self.platform.raw.read()
-            for stage in (staging.stage_customers, staging.stage_accounts, staging.stage_transactions):
-                stage(views["raw_records"])
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)

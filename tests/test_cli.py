@@ -43,7 +43,7 @@ def test_the_layers_run_one_by_one(spark, tmp_path, awkward_bank):
 
 
 def test_upkeep_of_an_empty_store_does_nothing(spark, tmp_path):
-    for command in ("load-raw", "unloaded", "compact", "warehouse", "check-marts"):
+    for command in ("load-raw", "unloaded", "compact", "warehouse", "summary", "check-marts", "unused"):
         assert main([command, "--store", str(tmp_path)]) == 0
 
 
