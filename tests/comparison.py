@@ -9,19 +9,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from counthouse.sources.schemas import TABLES
-
 # The clock time of a run cannot be compared.
 UNCOMPARABLE = ("load_timestamp",)
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in (*TABLES, "lookup_lists"):
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -45,10 +41,13 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(data_type: pa.DataType) -> str:
+    if pa.types.is_list(data_type):
+        return f"list<{_type_name(data_type.value_type)}>"
+    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
 def _rows(table: pa.Table) -> list[tuple]:
