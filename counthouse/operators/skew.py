@@ -9,6 +9,7 @@ HOT_GROUP_ROWS_SETTING = "spark.counthouse.hotGroupRows"
 HOT_GROUP_ROWS = 20_000
 SAMPLED_HOT_GROUP_ROWS = 200
 BROADCAST_ROWS = 100_000
+BROADCAST_KEYS = 1_000_000
 LISTED_KEYS = 1000
 
 
@@ -48,13 +49,15 @@ def join_lookup(
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The stored rows whose `key`, null included, occurs in `wanted`.
 
-    A few keys become a filter that reaches the scan and skips pages. More take a semi join.
+    A few keys become a filter that reaches the scan and skips pages. More are broadcast, and only
+    beyond that are the stored rows shuffled.
     """
-    keys = wanted.select(F.col(key).alias("_wanted")).distinct()
-    listed = [value for (value,) in keys.limit(LISTED_KEYS + 1).collect()]
-    if len(listed) <= LISTED_KEYS:
+    keys = wanted.select(F.col(key).alias("_wanted"))
+    if (count := keys.count()) <= LISTED_KEYS:
+        listed = {value for (value,) in keys.collect()}
         return stored.where(F.col(key).isin(listed) | (F.isnull(key) & (None in listed)))
-    return stored.join(broadcast_if_small(keys.hint("rebalance")), F.col(key).eqNullSafe(F.col("_wanted")), "semi")
+    lookup = F.broadcast(keys) if count <= BROADCAST_KEYS else keys.distinct().hint("rebalance")
+    return stored.join(lookup, F.col(key).eqNullSafe(F.col("_wanted")), "semi")
 
 
 def broadcast_if_small(lookup: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:

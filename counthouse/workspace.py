@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="counthouse-"))
+    spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "counthouse").path)
     return spark.sparkContext.getCheckpointDir()
 
 
