@@ -112,18 +112,26 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row, with all its columns, of the document that names each of the `similarity_classes`."""
     classes = _classes(keyed_texts(documents, id_column, text_column), similarity, SETS_PER_BLOCK)
-    leader, place = (unused_name(name, documents) for name in ("leader", "place"))
-    leaders = classes.where("key = leader").select("key", F.col("key").alias(leader))
-    repeats = Window.partitionBy(leader).orderBy(F.to_json(F.struct(documents.drop(text_column)["*"])))
-    kept = attach(documents, document_key(id_column, text_column), leaders, "inner")
-    return kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(leader, place)
+    key, place = document_key(id_column, text_column), unused_name("place", documents)
+    # Most documents stay as they are, and while the others are few, no text is shuffled to find them.
+    affected = materialize(classes.where("key <> leader OR rows > 1").selectExpr("key", "key = leader AS leads"))
+    untouched = attach(documents, key, broadcast_if_small(affected.select("key")), "anti")
+    if (repeated := affected.where("leads").select("key")).isEmpty():
+        return untouched
+    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(documents.drop(text_column)["*"])))
+    numbered = attach(documents, key, repeated, "semi").withColumn(place, F.row_number().over(repeats))
+    return untouched.union(numbered.where(F.col(place) == 1).drop(place))
 
 
 def _classes(texts: DataFrame, similarity: Similarity, sets_per_block: int) -> DataFrame:
-    """Each document's `key`, `links`, `class_size` and `leader`, the smallest key of its class."""
+    """Each document's `key`, `rows`, `links`, `class_size` and `leader`, the smallest key of its class."""
     comparison = _Comparison(similarity)
     sketched = f"{declared(texts, 'key')}, digest binary, size int, signature binary"
-    sketches = materialize(texts.mapInArrow(comparison.sketch, sketched).dropDuplicates(["key"]))
+    sketches = materialize(
+        texts.mapInArrow(comparison.sketch, sketched)
+        .groupBy("key", "digest", "size", "signature")
+        .agg(F.count("*").alias("rows"))
+    )
     sets = materialize(
         sketches.where("size > 0")
         .groupBy("digest", "size", "signature")
@@ -145,8 +153,8 @@ def _classes(texts: DataFrame, similarity: Similarity, sets_per_block: int) -> D
     )
     leaders = placed.groupBy("component").agg(F.min("key").alias("leader"), F.sum("copies").alias("class_size"))
     led = join_lookup(placed.drop("key"), leaders, "component")
-    linked = sketches.where("size > 0").join(led, "digest").select("key", "leader", "links", "class_size")
-    blank = sketches.where("size = 0").selectExpr("key", "key AS leader", "0L AS links", "1L AS class_size")
+    linked = sketches.where("size > 0").join(led, "digest").select("key", "rows", "leader", "links", "class_size")
+    blank = sketches.where("size = 0").selectExpr("key", "rows", "key AS leader", "0L AS links", "1L AS class_size")
     return linked.unionByName(blank)
 
 
