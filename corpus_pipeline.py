@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus
-tables. All but the last return rows with the columns of `documents`.
+tables. All but the last return rows with the columns of `documents`, and hand on any further ones
+whatever their names. Every stage takes texts of any length whole, and makes no rows of no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,22 @@ from counthouse.llm.packing import pack_sequences
 from counthouse.llm.quality import keep_resampled
 from counthouse.llm.queries import SOURCE_WEIGHTS
 from counthouse.llm.text import WORD, word_count
-from counthouse.workspace import materialize
+from counthouse.workspace import Passes, short_lived_work
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws as like those labelled good."""
+    """Keep the documents that importance resampling draws as like those labelled good.
+
+    Null and blank texts go. Repeated rows stay or go together.
+    """
     return keep_resampled(docs, tables.labels(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that came before. A document that this leaves without a word goes."""
+    """Cut out runs of lines that came before. A document that this leaves without a word goes.
+
+    Null and blank texts stay, and repeated rows do not count as each other's repeats. `n_chars` follows the cut.
+    """
     deleted = unused_name("deleted_lines", docs)
     was_cut = F.size(deleted) > 0
     kept = delete_repeated_runs(docs, deleted_column=deleted).where(~was_cut | F.col("text").rlike(WORD))
@@ -33,18 +40,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Null ids come last. Null and blank texts are in no group, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their target shares of the words."""
+    """Leave out and repeat documents until the sources have their target shares of the words.
+
+    Null is the last source. Documents without words go, and repeated rows are taken equally often.
+    """
     sized = sized_documents(docs, word_count("text"), document_key())
     return mix_sources(sized, repeating_weights(sized, SOURCE_WEIGHTS)).apply_to(docs, document_key())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all words in sequences, of which none holds two of the mix's repeats of a text."""
+    """Place all words in sequences, of which none holds two of the mix's repeats of a text.
+
+    Repeated rows are numbered as copies. A document without words has one row and no sequence.
+    """
     return pack_sequences(docs, word_count("text"), cluster=F.xxhash64("text"))
 
 
@@ -58,8 +74,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet, and the next stage reads that."""
-    docs = tables.documents(spark, sf_dir)
+    """Apply the stages to `documents`. Each result is written as Parquet, and the next stage reads that.
+
+    A stage's work tables and the result before it are removed as soon as its own result is stored.
+    """
+    docs, store = tables.documents(spark, sf_dir), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with short_lived_work():
+            docs = store(stage(spark, docs, sf_dir))
     return docs
