@@ -134,7 +134,11 @@ def _erase(spark: SparkSession, args: Namespace) -> int:
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table reads any more."""
-    print(*Store(spark, args.store).unused_folders(), sep="\n")
+    store = Store(spark, args.store)
+    streams = [job(spark, store.stream_folder(name)) for name, job in (MESSAGE_JOBS | TRANSACTION_JOBS).items()]
+    for table in (*store.tables(), *(table for stream in streams for table in stream.tables)):
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _check_marts(spark: SparkSession, args: Namespace) -> int:

@@ -21,7 +21,7 @@ from counthouse.operators.union import union_all
 from counthouse.plans.feed.decode import TOPIC_PREFIX, images
 from counthouse.plans.feed.landing import LANDED_CHANGE, LandingArea, file_facts, file_name
 from counthouse.sources.catalog import FILES_PER_BATCH
-from counthouse.sources.parquet_files import damaged_files, file_schema, load_files, row_as_variant
+from counthouse.sources.parquet_files import accept_any_layout, damaged_files, file_schema, load_files, row_as_variant
 from counthouse.sources.schemas import OPERATIONAL, Columns, ddl
 from counthouse.streaming.job import MicroBatch, StreamJob
 
@@ -103,8 +103,10 @@ class RawTables(StreamJob):
         for path, schema in schemas.items():
             layouts[schema].append(path)
         corrupt = layouts.pop(None, [])
-        parts = [_stamped(_read_records(self.spark, paths, schema)) for schema, paths in layouts.items()]
-        draft = self.records.draft(union_all([self._no_rows(RAW_RECORD), *parts]))
+        # A stream has a session of its own, so these settings reach no other job.
+        session = accept_any_layout(batch.rows.sparkSession)
+        parts = [_stamped(_read_records(session, paths, schema)) for schema, paths in layouts.items()]
+        draft = self.records.draft(union_all(parts or [self._no_rows(RAW_RECORD)]))
         if corrupt and batch.is_new_to(self.corrupt):
             found = batch.rows.where(F.col("path").isin(corrupt)).withColumn("found_at", F.current_timestamp())
             self.corrupt.append(in_layout(found, CORRUPT_FILE), batch.notes)

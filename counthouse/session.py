@@ -15,8 +15,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Splitting small records into typed columns doubles the time to write them and saves none later.
     "spark.sql.variant.inferShreddingSchema": "false",
-    # Landing files from pandas have times in nanoseconds, which Spark otherwise refuses to read.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
 PREFERRED_SETTINGS = {

@@ -39,12 +39,11 @@ class Store:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
-    def unused_folders(self) -> list[str]:
-        """What earlier runs of the batch jobs and the raw load left behind, for a retention policy."""
+    def tables(self) -> list[StoredTable]:
+        """Every table of the batch jobs and the raw load."""
         warehouse = self.platform.warehouse
         bookkeeping = (self.platform.landing.compacted, warehouse.owners.table, self.summary.accounts.table)
-        tables = (*self._plain_tables().values(), *warehouse.marts.values(), *bookkeeping)
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [*self._plain_tables().values(), *warehouse.marts.values(), *bookkeeping]
 
     def _plain_tables(self) -> dict[str, StoredTable]:
         return {

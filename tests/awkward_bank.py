@@ -215,6 +215,8 @@ class AwkwardBank:
         row = self._row(table, self._pick([1] * 8 + list(range(16)) + [2**40 + 1]))
         if self.random.random() < 0.9:
             row["created_at"] = TIMES[row["id"] % len(TIMES)]
+        if table == "customers" and msg_id % 2:
+            row["email"] = row["email"].partition("@")[0].strip() + "@shared.test"
         fields = {name: self._as_json(name, value) for name, value in row.items()}
         fields.pop(self._pick(list(fields), 0.9), None)
         if self.random.random() < 0.2:
