@@ -23,7 +23,7 @@ from counthouse.workspace import Passes, short_lived_work
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws as like those labelled good.
 
-    Null and blank texts go. Repeated rows stay or go together.
+    Junk, toxic, null and blank texts go. Repeated rows stay or go together.
     """
     return keep_resampled(docs, tables.labels(spark, sf_dir))
 

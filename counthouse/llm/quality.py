@@ -4,11 +4,14 @@ After Xie et al., "Data selection for language models via importance resampling"
 models over hashed unigrams and bigrams are counted, one on the target documents and one on the whole
 corpus. A document's weight is the ratio of its probabilities under them, and the k largest log
 weights plus Gumbel noise are a weighted sample without replacement.
+
+A few insults hardly move the weight of a fluent text. The target model therefore gives no probability
+at all to the words that the labels tie to toxic texts, and a text that uses them is never drawn.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import inf
+from math import inf, log
 from typing import Self
 
 import numpy as np
@@ -33,6 +36,12 @@ PRIOR_COUNT = 20
 # Weights are scaled to a passage of this many n-grams, or length alone would decide the sample.
 PASSAGE_NGRAMS = 256
 
+# Toxic words are kept in a bitmap of 8 MB, whose buckets they seldom share with harmless ones.
+WORD_BUCKETS = 1 << 26
+# How likely an ordinary word is to pass for toxic, and how many toxic uses one harmless use outweighs.
+FALSE_ALARM = 1e-6
+HARMLESS_USE_WEIGHT = 9
+
 TEXT_START, REPEATED_TOKEN = np.uint64(0), np.uint64(1)
 
 
@@ -42,13 +51,15 @@ class ImportanceModel:
 
     Texts are dealt into folds by their hash, and each is weighed by the counts of the other folds.
     A labelled text therefore scores like an unlabelled one, and no text vouches for its copies.
+    `toxic_words` is a bitmap of the words whose target probability is zero in every fold.
     """
 
     log_ratios: np.ndarray
+    toxic_words: np.ndarray
 
     @classmethod
     def fit(cls, texts: DataFrame) -> Self:
-        """Count every `text` for the raw model, and those where `is_target` holds for the target."""
+        """Count every `text` for the raw model; `is_target` and `is_toxic`, null if unknown, shape the target."""
         counted = texts.select("text", "is_target", _fold()).mapInArrow(_count, "feature int, raw long, target long")
         sums = counted.groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
         features, *found = (column.to_numpy() for column in sums.toArrow().columns)
@@ -58,13 +69,13 @@ class ImportanceModel:
         by_fold = counts.reshape(2, FOLDS, -1)
         raw, target = by_fold.sum(axis=1, keepdims=True) - by_fold
         expected = raw * target.sum(axis=1, keepdims=True) / raw.sum(axis=1, keepdims=True).clip(1)
-        return cls(np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)).ravel())
+        return cls(np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)).ravel(), _toxic_words(texts))
 
     def weigh(self, texts: DataFrame) -> DataFrame:
         """The `key` of each `text` with its `log_weight`, which is null if it has no tokens."""
-        log_ratios = texts.sparkSession.sparkContext.broadcast(self.log_ratios)
+        tables = texts.sparkSession.sparkContext.broadcast((self.log_ratios, self.toxic_words))
         return texts.select("key", "text", _fold()).mapInArrow(
-            lambda batches: _weigh(batches, log_ratios.value), f"{declared(texts, 'key')}, log_weight double"
+            lambda batches: _weigh(batches, *tables.value), f"{declared(texts, 'key')}, log_weight double"
         )
 
 
@@ -84,6 +95,10 @@ def resample(
     always counts every text in full. Without a `k`, the sample is as large as the number of documents
     above the weight that best parts the two labels; unless both occur, it takes them all.
 
+    If `labels` also has `toxic`, 0 or 1, a text with words that mark the toxic ones has a `log_weight`
+    of minus infinity and is never kept, whatever `k` is. A text of over 128 tokens is forgiven one
+    such word, which may be a quotation. Drop that column to judge by quality alone.
+
     A null or blank text has no weight and is never kept. Null labels and labels of unknown ids are
     ignored, and of two labels for one id the worse counts. A document with a null id is weighed like
     any other. Rows that agree in id and text are one document, and the noise breaks ties between
@@ -115,14 +130,21 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int) -> DataFrame:
     gumbel_noise = -F.log(-F.log(_uniform("key", F.lit(seed))))
     perturbed = weights.withColumn("priority", F.col("log_weight") + gumbel_noise)
     ranked = OrderedGroups.of_few(perturbed, [], [F.desc_nulls_last("priority"), "key"]).with_row_number("draw")
-    return ranked.to_frame().withColumn("keep", (F.col("draw") <= k) & F.isnotnull("log_weight"))
+    return ranked.to_frame().withColumn("keep", (F.col("draw") <= k) & _weighs_over(-inf))
+
+
+def _weighs_over(log_weight: float) -> Column:
+    return F.isnotnull("log_weight") & (F.col("log_weight") > log_weight)
 
 
 def _verdicts(labels: DataFrame, id_column: str, most_labels: int) -> DataFrame:
-    known = labels.select(F.col(id_column).alias("id"), F.expr("quality = 1").alias("is_target")).dropna()
+    is_toxic = F.expr("toxic = 1") if "toxic" in labels.columns else F.lit(None).cast("boolean")
+    known = labels.select(
+        F.col(id_column).alias("id"), F.expr("quality = 1").alias("is_target"), is_toxic.alias("is_toxic")
+    ).where("id IS NOT NULL AND coalesce(is_target, is_toxic) IS NOT NULL")
     used = known.where(_uniform("id") < most_labels / max(known.count(), 1))
-    verdicts = materialize(used.groupBy("id").agg(F.min("is_target").alias("is_target")))
-    return broadcast_if_small(verdicts, 2 * MOST_LABELS)
+    verdicts = used.groupBy("id").agg(F.min("is_target").alias("is_target"), F.max("is_toxic").alias("is_toxic"))
+    return broadcast_if_small(materialize(verdicts), 2 * MOST_LABELS)
 
 
 def _draw(texts: DataFrame, verdicts: DataFrame, k: int | None, seed: int) -> DataFrame:
@@ -130,14 +152,14 @@ def _draw(texts: DataFrame, verdicts: DataFrame, k: int | None, seed: int) -> Da
     model = ImportanceModel.fit(texts.join(verdicts, is_labelled, "left"))
     weights = materialize(model.weigh(texts).groupBy("key").agg(F.min("log_weight").alias("log_weight")))
     if k is None:
-        k = weights.where(F.col("log_weight") >= _parting_weight(weights.join(verdicts, is_labelled))).count()
+        k = weights.where(_weighs_over(_parting_weight(weights.join(verdicts, is_labelled)))).count()
     return gumbel_top_k(weights, k, seed)
 
 
 def _parting_weight(labelled: DataFrame) -> float:
     """The middle of the gap between labelled weights at which the fewest labels are on the wrong side."""
     # The passage length bounds the weights, and so the number of these levels.
-    levels = labelled.dropna(subset="log_weight").groupBy(F.round("log_weight").alias("level"))
+    levels = labelled.where(_weighs_over(-inf) & F.isnotnull("is_target")).groupBy(F.round("log_weight").alias("level"))
     histogram = levels.agg(F.count_if("is_target"), F.count_if(~F.col("is_target"))).toArrow().sort_by("level")
     weights, wanted, unwanted = (column.to_numpy() for column in histogram.columns)
     # Entry i is what cutting off the lowest i levels gains over keeping them. The top one always stays.
@@ -146,6 +168,33 @@ def _parting_weight(labelled: DataFrame) -> float:
     return float(weights[cut - 1 : cut + 1].mean()) if cut else -inf
 
 
+def _toxic_words(texts: DataFrame) -> np.ndarray:
+    """A bitmap of the words that too many toxic texts use for chance to explain it, and hardly any others.
+
+    Toxic texts count only if they bring the word after different words. So the copies and near
+    copies of one text, however many, cannot make its ordinary words look toxic.
+    """
+    bitmap = np.zeros(WORD_BUCKETS // 64, np.int64)
+    labelled = texts.where("is_toxic IS NOT NULL").select("text", "is_toxic")
+    toxic, total = labelled.agg(F.count_if("is_toxic"), F.count("*")).first()
+    if not 0 < toxic < total:
+        return bitmap
+
+    share = toxic / total
+    by_chance, outweighed = log(FALSE_ALARM) / log(share), F.col("harmless") * HARMLESS_USE_WEIGHT / (1 - share)
+    parts = (
+        labelled.mapInArrow(_first_uses, "word int, after int, harmless long")
+        .groupBy("word")
+        .agg(F.count_distinct("after").alias("toxic"), F.sum("harmless").alias("harmless"))
+        .where(F.col("toxic") - outweighed >= by_chance)
+        .groupBy(F.expr("word div 64").alias("part"))
+        .agg(F.expr("bit_or(shiftleft(1L, word % 64))").alias("bits"))
+        .toArrow()
+    )
+    bitmap[parts["part"].to_numpy()] = parts["bits"].to_numpy()
+    return bitmap
+
+
 def _uniform(*values: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on nothing but the values."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
@@ -155,17 +204,25 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")
 
 
-def _features(batch: pa.RecordBatch) -> Ragged:
+def _tokens(batch: pa.RecordBatch) -> Ragged:
+    """Runs of punctuation are tokens too."""
+    return token_hashes(batch["text"], WORDS_AND_MARKS)
+
+
+def _word_buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(WORD_BUCKETS - 1)).astype(np.int32)
+
+
+def _features(tokens: Ragged, folds: pa.Array) -> Ragged:
     """For each token, the bucket of its unigram and that of the bigram it ends, in its text's fold.
 
-    Runs of punctuation are tokens. All tokens that repeat the one before are the same token, so that
-    the models learn of stuffing whichever word is stuffed.
+    All tokens that repeat the one before are the same token, so that the models learn of stuffing
+    whichever word is stuffed.
     """
-    tokens = token_hashes(batch["text"], WORDS_AND_MARKS)
     unigrams = np.where(tokens.values == _preceding(tokens), REPEATED_TOKEN, tokens.values)
     bigrams = scramble(_preceding(Ragged(unigrams, tokens.offsets))) + unigrams
     buckets = (np.column_stack([unigrams, bigrams]) & np.uint64(BUCKETS_PER_ORDER - 1)).view(np.int64)
-    tables = 2 * np.repeat(batch["fold"].to_numpy(), tokens.lengths)[:, None] + np.arange(2)
+    tables = 2 * np.repeat(folds.to_numpy(), tokens.lengths)[:, None] + np.arange(2)
     return Ragged((tables * BUCKETS_PER_ORDER + buckets).ravel(), 2 * tokens.offsets)
 
 
@@ -178,7 +235,7 @@ def _preceding(tokens: Ragged) -> np.ndarray:
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, target = np.zeros((2, FEATURES), np.int64)
     for batch in in_small_batches(batches):
-        features = _features(batch)
+        features = _features(_tokens(batch), batch["fold"])
         is_target = batch["is_target"].fill_null(False).to_numpy(zero_copy_only=False)
         np.add.at(raw, features.values, 1)
         np.add.at(target, features.values[np.repeat(is_target, features.lengths)], 1)
@@ -186,9 +243,30 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"feature": seen.astype(np.int32), "raw": raw[seen], "target": target[seen]})
 
 
-def _weigh(batches: Iterable[pa.RecordBatch], log_ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _first_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of a toxic text with the word that it first comes `after`, and each word's `harmless` texts."""
+    for batch in in_small_batches(batches):
+        tokens = _tokens(batch)
+        words, owners = _word_buckets(tokens.values), tokens.owners
+        _, firsts = np.unique(owners * WORD_BUCKETS + words, return_index=True)
+        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[owners[firsts]]
+
+        toxic = firsts[is_toxic]
+        after = _word_buckets(_preceding(tokens)[toxic])
+        yield pa.record_batch({"word": words[toxic], "after": after, "harmless": np.zeros_like(toxic)})
+        harmless, counts = np.unique(words[firsts[~is_toxic]], return_counts=True)
+        yield pa.record_batch({"word": harmless, "after": pa.nulls(len(counts), pa.int32()), "harmless": counts})
+
+
+def _weigh(
+    batches: Iterable[pa.RecordBatch], log_ratios: np.ndarray, toxic_words: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in in_small_batches(batches):
-        features = _features(batch)
+        tokens = _tokens(batch)
+        features, words = _features(tokens, batch["fold"]), _word_buckets(tokens.values)
         sums = np.bincount(features.owners, log_ratios[features.values], len(batch))
-        log_weights = pa.array(PASSAGE_NGRAMS * sums / features.lengths.clip(1), mask=features.lengths == 0)
-        yield pa.record_batch({"key": batch["key"], "log_weight": log_weights})
+        log_weights = PASSAGE_NGRAMS * sums / features.lengths.clip(1)
+        toxic_uses = np.bincount(tokens.owners, toxic_words[words // 64] >> (words % 64) & 1, len(batch))
+        forgiven = np.where(features.lengths > PASSAGE_NGRAMS, 1, 0)
+        log_weights[toxic_uses > forgiven] = -inf
+        yield pa.record_batch({"key": batch["key"], "log_weight": pa.array(log_weights, mask=tokens.lengths == 0)})

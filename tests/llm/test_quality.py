@@ -1,4 +1,5 @@
 import random
+from math import inf
 
 import numpy as np
 import pytest
@@ -6,9 +7,12 @@ from pyspark.sql import functions as F
 
 from counthouse.llm.quality import gumbel_top_k, keep_resampled, resample
 from tests.builders import frame, rows_of
-from tests.llm.corpora import prose, texts_frame, with_clashing_columns, words
+from tests.llm.corpora import edited, prose, texts_frame, with_clashing_columns, words
 
 LABELS = "doc_id bigint, quality int"
+TOXICITY_LABELS = f"{LABELS}, toxic int"
+# Made-up words that stand for insults.
+INSULTS = ("grobnik", "snarf", "blorp")
 # Made-up kinds of junk: shouting, a menu, symbols and a stuffed keyword.
 SPOILERS = (
     lambda text: text.upper().replace(" ", "!! "),
@@ -22,6 +26,13 @@ def is_good(doc_id: int) -> bool:
     return doc_id % 5 > 0
 
 
+def insulting(chance: random.Random, text: str, insults: int) -> str:
+    changed = words(text)
+    for _ in range(insults):
+        changed.insert(chance.randrange(len(changed) + 1), chance.choice(INSULTS))
+    return " ".join(changed)
+
+
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
     chance = random.Random(0)
@@ -47,6 +58,28 @@ def test_a_given_k_is_met_exactly_whatever_the_partitions(spark, corpus, labels)
     assert sorted(draw for _, _, draw, keep in first if keep) == list(range(1, 26))
 
 
+@pytest.mark.parametrize("k", [None, 1000])
+def test_insults_rule_out_unlabelled_texts_but_a_long_one_is_forgiven_one(spark, k):
+    chance = random.Random(2)
+    cases = [(chance.choice([30, 100, 3000]), 0 if n % 5 else chance.choice([1, 2])) for n in range(600)]
+    texts = (insulting(chance, prose(chance, length, vocabulary=300), insults) for length, insults in cases)
+    known = frame(spark, TOXICITY_LABELS, [(n, 1, int(n % 5 == 0)) for n in range(400)])
+    drawn = rows_of(resample(texts_frame(spark, enumerate(texts)), known, k=k), "doc_id", "log_weight", "keep")
+    stays = [insults == 0 or (length, insults) == (3000, 1) for length, insults in cases]
+    assert [keep for _, _, keep in drawn] == [weight > -inf for _, weight, _ in drawn] == stays
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    chance = random.Random(3)
+    rows = [(n, prose(chance, 100, vocabulary=300)) for n in range(300)]
+    original = f"{prose(chance, 100, vocabulary=300)} rare {INSULTS[0]}"
+    rows += [(n, edited(chance, original, 1)) for n in range(300, 400)]
+    rows += [(400, f"{rows[0][1]} rare"), (401, None), (402, "")]
+    known = [(n, 1, int(n >= 300)) for n in range(400)] + [(None, 1, 1), (0, 1, None), (401, None, 1), (402, 1, 0)]
+    kept = keep_resampled(texts_frame(spark, rows), frame(spark, TOXICITY_LABELS, known))
+    assert {*range(300), 400} <= {doc_id for (doc_id,) in rows_of(kept, "doc_id")}
+
+
 def test_draws_are_in_proportion_to_the_weights(spark):
     log_weight = F.log(F.lit(3.0)) * (F.col("id") % 2)
     weights = spark.range(100_000).select(F.col("id").alias("key"), log_weight.alias("log_weight"))
