@@ -10,15 +10,16 @@ After Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast
 4. Only the sets that still have a partner get their texts, and their pairs are verified exactly.
 
 Pairs exist only inside a task. What leaves it is a count of links and one edge for each set.
+Where only the classes are wanted, the pairs within a large family need not all be compared.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counthouse.llm.arrays import Ragged, offsets_of, ranges, scramble, slices_weighing
@@ -39,7 +40,9 @@ SHINGLES_PER_BLOCK = 500_000
 PAIRS_AT_ONCE = 1 << 18
 SHINGLES_AT_ONCE = 2048
 
-TILE = ("band", "bucket", "low_block", "high_block")
+BUCKET = ["band", "bucket"]
+TILE = (*BUCKET, "low_block", "high_block")
+RING_STEPS = (-1, 0, 1)
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,7 @@ def similarity_classes(
     and a null id names a class only if there is no other. Other columns are ignored, and no rows
     give no rows.
     """
-    classes = _classes(keyed_texts(documents, id_column, text_column), similarity, sets_per_block)
+    classes = _classes(keyed_texts(documents, id_column, text_column), similarity, sets_per_block, _all_links)
     return classes.select(
         F.col("key.id").alias(id_column), F.col("leader.id").alias("class_id"), "links", "class_size"
     )
@@ -109,9 +112,13 @@ def drop_near_copies(
     similarity: Similarity = NEAR_COPIES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    sets_per_block: int = SETS_PER_BLOCK,
 ) -> DataFrame:
-    """One row, with all its columns, of the document that names each of the `similarity_classes`."""
-    classes = _classes(keyed_texts(documents, id_column, text_column), similarity, SETS_PER_BLOCK)
+    """One row, with all its columns, of the document that names each of the `similarity_classes`.
+
+    No links are counted, so the work for a family of near copies grows only in line with its size.
+    """
+    classes = _classes(keyed_texts(documents, id_column, text_column), similarity, sets_per_block, _spanning_links)
     key, place = document_key(id_column, text_column), unused_name("place", documents)
     # Most documents stay as they are, and while the others are few, no text is shuffled to find them.
     affected = materialize(classes.where("key <> leader OR rows > 1").selectExpr("key", "key = leader AS leads"))
@@ -123,8 +130,10 @@ def drop_near_copies(
     return untouched.union(numbered.where(F.col(place) == 1).drop(place))
 
 
-def _classes(texts: DataFrame, similarity: Similarity, sets_per_block: int) -> DataFrame:
-    """Each document's `key`, `rows`, `links`, `class_size` and `leader`, the smallest key of its class."""
+def _classes(
+    texts: DataFrame, similarity: Similarity, sets_per_block: int, find_links: Callable[..., DataFrame]
+) -> DataFrame:
+    """Each document's `key`, `rows`, `links` found, `class_size` and `leader`, the smallest key of its class."""
     comparison = _Comparison(similarity)
     sketched = f"{declared(texts, 'key')}, digest binary, size int, signature binary"
     sketches = materialize(
@@ -138,10 +147,9 @@ def _classes(texts: DataFrame, similarity: Similarity, sets_per_block: int) -> D
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = materialize(_links(sets, texts, comparison, sets_per_block))
-    components = connected_components(links.where("node <> target").selectExpr("node AS source", "target"))
+    links = find_links(sets, texts, comparison, sets_per_block)
     placed = materialize(
-        sets.join(components, "node", "left")
+        sets.join(_components(links), "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr(
             "digest",
@@ -158,9 +166,36 @@ def _classes(texts: DataFrame, similarity: Similarity, sets_per_block: int) -> D
     return linked.unionByName(blank)
 
 
-def _links(sets: DataFrame, texts: DataFrame, comparison: "_Comparison", sets_per_block: int) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node <> target").selectExpr("node AS source", "target"))
+
+
+def _all_links(sets: DataFrame, texts: DataFrame, comparison: "_Comparison", sets_per_block: int) -> DataFrame:
+    """Every link, from a tile for each two blocks of a bucket."""
+    members = _bucket_members(sets, comparison.similarity.bands, sets_per_block)
+    tiled = _tiles(members, sets, _dealt("blocks"), F.expr("sequence(0, blocks - 1)"))
+    return _links(tiled, sets, texts, comparison)
+
+
+def _spanning_links(sets: DataFrame, texts: DataFrame, comparison: "_Comparison", sets_per_block: int) -> DataFrame:
+    """Enough links to give the same classes as all of them.
+
+    A bucket's blocks first meet only their neighbours in a ring, which connects the bulk of a family.
+    Where the ring left tiles out, a second pass compares the pairs that could still join two classes.
+    """
+    members = materialize(_bucket_members(sets, comparison.similarity.bands, sets_per_block))
+    ring = F.array_distinct(F.array(*(F.pmod(F.col("block") + step, "blocks") for step in RING_STEPS)))
+    links = _links(_tiles(members, sets, _dealt("blocks"), ring), sets, texts, comparison)
+    if (crowded := members.where(F.col("blocks") > len(RING_STEPS))).isEmpty():
+        return links
+    components = _components(links)
+    placed = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    further = _links(_open_tiles(materialize(placed), sets, sets_per_block), sets, texts, comparison)
+    return further.unionByName(components.selectExpr("node", "0L AS links", "component AS target"))
+
+
+def _links(tiled: DataFrame, sets: DataFrame, texts: DataFrame, comparison: "_Comparison") -> DataFrame:
     """For each tile and each `node` linked in it: its `links` there and a `target` that they lead to."""
-    tiled = _tiles(sets, comparison.similarity.bands, sets_per_block)
     promising = materialize(
         tiled.repartition(*TILE)
         .sortWithinPartitions(*TILE, "block")
@@ -168,30 +203,59 @@ def _links(sets: DataFrame, texts: DataFrame, comparison: "_Comparison", sets_pe
     )
     wanted = materialize(sets.join(promising.select("node").distinct(), "node").select("key", "node"))
     wanted_texts = texts.join(broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
-    return (
+    return materialize(
         promising.join(wanted_texts, "node")
         .groupBy(*TILE)
         .applyInArrow(lambda tile: comparison.verify(tile), "node bigint, links bigint, target bigint")
     )
 
 
-def _tiles(sets: DataFrame, bands: int, sets_per_block: int) -> DataFrame:
-    """A row for each set in each tile. Signatures travel only to buckets with several sets."""
+def _bucket_members(sets: DataFrame, bands: int, sets_per_block: int) -> DataFrame:
+    """Each set in each bucket that it shares with another, and the number of `blocks` of that bucket."""
     parts = (F.substring("signature", 1 + band * BYTES_PER_BAND, BYTES_PER_BAND) for band in range(bands))
-    entries = sets.select("node", "size", F.posexplode(F.array(*map(F.xxhash64, parts))).alias("band", "bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("size") / SHINGLES_PER_BLOCK))
-    buckets = entries.groupBy("band", "bucket").agg(F.count("*").alias("members"), blocks.alias("blocks"))
+    entries = sets.select("node", "size", F.posexplode(F.array(*map(F.xxhash64, parts))).alias(*BUCKET))
+    blocks = _block_count(F.col("size"), sets_per_block)
+    buckets = entries.groupBy(*BUCKET).agg(F.count("*").alias("members"), blocks.alias("blocks"))
+    return join_lookup(entries, buckets.where("members > 1"), BUCKET)
+
+
+def _block_count(size: Column, sets_per_block: int) -> Column:
+    """How many blocks the sets of a group need; those with a null size do not count."""
+    return F.ceil(F.greatest(F.count(size) / sets_per_block, F.sum(size) / SHINGLES_PER_BLOCK))
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("digest"), blocks)
+
+
+def _tiles(members: DataFrame, sets: DataFrame, block: Column, other_blocks: Column) -> DataFrame:
+    """A row, with the signature, for each member in the tiles of its `block` and each of the other blocks."""
     return (
-        join_lookup(entries.drop("size"), buckets.where("members > 1"), ["band", "bucket"])
+        members.drop("size")
         .join(sets, "node")
-        .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other_block", F.explode(other_blocks))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
         .select(*TILE, "block", "node", "copies", "size", "signature")
     )
 
 
+def _open_tiles(members: DataFrame, sets: DataFrame, sets_per_block: int) -> DataFrame:
+    """Tiles for all pairs of a bucket but those within its largest `component`, which are settled."""
+    sizes = members.groupBy(*BUCKET, "component").count()
+    largest = sizes.groupBy(*BUCKET).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    sides = materialize(join_lookup(members, largest, BUCKET).withColumn("is_open", F.expr("component <> largest")))
+    is_open = F.col("is_open")
+    buckets = sides.groupBy(*BUCKET).agg(
+        _block_count(F.when(is_open, F.col("size")), sets_per_block).alias("open_blocks"),
+        _block_count(F.when(~is_open, F.col("size")), sets_per_block).alias("settled_blocks"),
+    )
+    block = F.when(is_open, _dealt("open_blocks")).otherwise(F.col("open_blocks") + _dealt("settled_blocks"))
+    other_blocks = F.expr("sequence(0, open_blocks + if(is_open, settled_blocks, 0) - 1)")
+    return _tiles(join_lookup(sides, buckets.where("open_blocks > 0"), BUCKET), sets, block, other_blocks)
+
+
 class _Comparison:
     """What the tasks of the join do with their batches and tiles."""
 
