@@ -52,7 +52,14 @@ def test_every_license_line_is_found(spark, sample_corpus, texts):
 
 def test_the_quality_sample_agrees_with_labels_that_it_has_not_seen(spark, sample_corpus, monkeypatch):
     labels = tables.labels(spark, sample_corpus)
-    monkeypatch.setattr(tables, "labels", lambda *_: labels.where("doc_id % 2 = 0"))
-    held_out = queries.quality_sample(spark, sample_corpus).join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
-    kept_share = held_out.groupby("quality").keep.mean()
+
+    def held_out(known):
+        monkeypatch.setattr(tables, "labels", lambda *_: known.where("doc_id % 2 = 0"))
+        judged = queries.quality_sample(spark, sample_corpus).join(labels.where("doc_id % 2 = 1"), "doc_id")
+        return judged.orderBy("doc_id").toPandas()
+
+    by_quality, by_both = held_out(labels.drop("toxic")), held_out(labels)
+    kept_share = by_quality.groupby("quality").keep.mean()
     assert kept_share[1] >= 0.99 and kept_share[0] <= 0.05
+    changed = by_both[by_both.keep != by_quality.keep]
+    assert len(changed) > 0 and changed.toxic.all() and not changed.keep.any()
