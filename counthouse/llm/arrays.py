@@ -1,6 +1,6 @@
 """Numpy helpers with which a task handles a whole batch of rows at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,12 @@ class Ragged(NamedTuple):
     def rows(self) -> list[np.ndarray]:
         return np.split(self.values, self.offsets[1:])[:-1]
 
+    def sums(self) -> np.ndarray:
+        """The sum of each row, rounded alike whatever its neighbours."""
+        sums, filled = np.zeros(len(self.offsets) - 1, self.values.dtype), np.flatnonzero(self.lengths)
+        sums[filled] = np.add.reduceat(self.values, self.offsets[filled])
+        return sums
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -44,6 +50,18 @@ def slices_weighing(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def tallies(parts: Iterable[np.ndarray], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct values and their counts, for about `limit` values at a time."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + len(part)) >= limit:
+            yield np.unique(np.concatenate(held), return_counts=True)
+            held, size = [], 0
+    if size:
+        yield np.unique(np.concatenate(held), return_counts=True)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """SplitMix64: a one-to-one mapping of 64-bit numbers in which every bit affects every other."""
     values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -59,3 +77,20 @@ def hash_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     totals = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(factors[ranges(0, lengths)] * values, out=totals[1:])
     return scramble(np.diff(totals[offsets_of(lengths)]) + lengths.astype(np.uint64))
+
+
+def hash_spans(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of `content`. Eight bytes are read at a time, so most words take one read."""
+    from_each_byte = np.ndarray(len(content), "<u8", content + bytes(8), strides=1)
+
+    def read(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        bits_beyond = 8 * np.maximum(at + 8 - end, 0)
+        return scramble(from_each_byte[at] << bits_beyond.view(np.uint64))
+
+    lengths = ends - starts
+    hashes = read(starts, ends) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    further_reads = (lengths[long] - 1) // 8
+    spans = np.repeat(long, further_reads)
+    hashes[long] += hash_runs(read(starts[spans] + 8 * ranges(1, further_reads), ends[spans]), further_reads)
+    return scramble(hashes)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counthouse.llm.arrays import Ragged, scramble
+from counthouse.llm.arrays import Ragged, scramble, tallies
 from counthouse.llm.documents import attach, declared, document_key, keyed_texts
 from counthouse.llm.text import WORDS_AND_MARKS, in_small_batches, token_hashes
 from counthouse.operators.ordered import OrderedGroups
@@ -41,6 +41,7 @@ WORD_BUCKETS = 1 << 26
 # How likely an ordinary word is to pass for toxic, and how many toxic uses one harmless use outweighs.
 FALSE_ALARM = 1e-6
 HARMLESS_USE_WEIGHT = 9
+USES_AT_ONCE = 1 << 21
 
 TEXT_START, REPEATED_TOKEN = np.uint64(0), np.uint64(1)
 
@@ -245,17 +246,22 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of a toxic text with the word that it first comes `after`, and each word's `harmless` texts."""
-    for batch in in_small_batches(batches):
-        tokens = _tokens(batch)
-        words, owners = _word_buckets(tokens.values), tokens.owners
-        _, firsts = np.unique(owners * WORD_BUCKETS + words, return_index=True)
-        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[owners[firsts]]
+    for uses, counts in tallies(map(_coded_uses, in_small_batches(batches)), USES_AT_ONCE):
+        after, words = (part.astype(np.int32) for part in np.divmod(uses, WORD_BUCKETS))
+        is_harmless = after < 0
+        yield pa.record_batch(
+            {"word": words, "after": pa.array(after, mask=is_harmless), "harmless": counts * is_harmless}
+        )
+
 
-        toxic = firsts[is_toxic]
-        after = _word_buckets(_preceding(tokens)[toxic])
-        yield pa.record_batch({"word": words[toxic], "after": after, "harmless": np.zeros_like(toxic)})
-        harmless, counts = np.unique(words[firsts[~is_toxic]], return_counts=True)
-        yield pa.record_batch({"word": harmless, "after": pa.nulls(len(counts), pa.int32()), "harmless": counts})
+def _coded_uses(batch: pa.RecordBatch) -> np.ndarray:
+    """Each text's distinct words, each as one number with the word before it, which is -1 in a harmless text."""
+    tokens = _tokens(batch)
+    words, owners = _word_buckets(tokens.values), tokens.owners
+    _, firsts = np.unique(owners * WORD_BUCKETS + words, return_index=True)
+    is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[owners[firsts]]
+    after = np.where(is_toxic, _word_buckets(_preceding(tokens)[firsts]), -1)
+    return after.astype(np.int64) * WORD_BUCKETS + words[firsts]
 
 
 def _weigh(
@@ -264,9 +270,9 @@ def _weigh(
     for batch in in_small_batches(batches):
         tokens = _tokens(batch)
         features, words = _features(tokens, batch["fold"]), _word_buckets(tokens.values)
-        sums = np.bincount(features.owners, log_ratios[features.values], len(batch))
+        sums = Ragged(log_ratios[features.values], features.offsets).sums()
         log_weights = PASSAGE_NGRAMS * sums / features.lengths.clip(1)
-        toxic_uses = np.bincount(tokens.owners, toxic_words[words // 64] >> (words % 64) & 1, len(batch))
+        toxic_uses = Ragged(toxic_words[words >> 6] >> (words & 63) & 1, tokens.offsets).sums()
         forgiven = np.where(features.lengths > PASSAGE_NGRAMS, 1, 0)
         log_weights[toxic_uses > forgiven] = -inf
         yield pa.record_batch({"key": batch["key"], "log_weight": pa.array(log_weights, mask=tokens.lengths == 0)})

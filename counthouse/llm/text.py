@@ -10,14 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from counthouse.functions.columns import ColumnOrName
-from counthouse.llm.arrays import Ragged, hash_runs, offsets_of, ranges, scramble, slices_weighing
+from counthouse.llm.arrays import Ragged, hash_spans, offsets_of, ranges, scramble, slices_weighing
 
 WORD = r"[^\x20\x09-\x0D]+"
 BYTES_AT_ONCE = 1 << 18
 
 SPACE, LETTER, MARK = range(3)
-WORDS = np.array([SPACE if chr(byte) in string.whitespace else LETTER for byte in range(256)], np.uint8)
-WORDS_AND_MARKS = np.where([chr(byte) in string.punctuation for byte in range(256)], MARK, WORDS)
+WORDS = bytes(SPACE if chr(byte) in string.whitespace else LETTER for byte in range(256))
+WORDS_AND_MARKS = bytes(MARK if chr(byte) in string.punctuation else kind for byte, kind in enumerate(WORDS))
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -33,17 +33,17 @@ def in_small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch[rows]
 
 
-def token_hashes(texts: pa.Array, byte_kinds: np.ndarray = WORDS) -> Ragged:
+def token_hashes(texts: pa.Array, byte_kinds: bytes = WORDS) -> Ragged:
     """The hashes of each text's tokens: its runs of bytes of one kind, other than white space."""
     data, offsets = _bytes_of(texts)
-    kinds = byte_kinds.take(data)
+    kinds = np.frombuffer(data.translate(byte_kinds), np.uint8)
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kinds[1:] != kinds[:-1]
     is_edge[offsets] = True
     is_filled = kinds != SPACE
     starts = np.flatnonzero(is_edge[:-1] & is_filled)
     ends = np.flatnonzero(is_edge[1:] & is_filled) + 1
-    return Ragged(hash_runs(data[is_filled], ends - starts), np.searchsorted(starts, offsets))
+    return Ragged(hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -66,8 +66,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     return Ragged(shingles.values[is_new[:-1]], offsets_of(is_new)[shingles.offsets])
 
 
-def _bytes_of(texts: pa.Array) -> Ragged:
+def _bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+    return bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]

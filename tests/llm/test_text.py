@@ -1,9 +1,12 @@
+from collections import Counter
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from counthouse.llm.arrays import slices_weighing
+from counthouse.llm.arrays import Ragged, offsets_of, slices_weighing, tallies
 from counthouse.llm.probability import fewest_successes
 from counthouse.llm.text import WORDS_AND_MARKS, shingle_sets, token_hashes, word_count
 from tests.builders import rows_of
@@ -33,6 +36,28 @@ def test_shingle_hashes_overlap_as_the_shingles_do(texts):
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in plain for b in plain]
 
 
+def test_every_byte_of_a_long_word_counts_and_none_beyond_it():
+    spelled = [
+        "".join("b" if place in changed else filler for place in range(length))
+        for filler in "a\x00"
+        for length in range(1, 34)
+        for changed in combinations_with_replacement(range(length + 1), 2)
+    ]
+    forwards, backwards = token_hashes(pa.array([" ".join(spelled), "\n".join(reversed(spelled))])).rows()
+    assert forwards.tolist() == backwards[::-1].tolist() == token_hashes(pa.array(spelled)).values.tolist()
+    assert_one_to_one(set(zip(spelled, forwards, strict=True)))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(-3, 3), max_size=5), max_size=8))
+def test_sums_and_tallies_lose_no_value(rows):
+    values = [value for row in rows for value in row]
+    ragged, counted = Ragged(np.array(values, np.int64), offsets_of([len(row) for row in rows])), Counter()
+    for distinct, counts in tallies(ragged.rows(), limit=4):
+        counted.update(dict(zip(distinct, counts, strict=True)))
+    assert ragged.sums().tolist() == [sum(row) for row in rows] and counted == Counter(values)
+
+
 def test_runs_of_punctuation_can_be_tokens():
     joined, apart = token_hashes(pa.array(["wait...what?!", "wait ... what ?!"]), WORDS_AND_MARKS).rows()
     assert len(joined) == 4 and joined.tolist() == apart.tolist()
