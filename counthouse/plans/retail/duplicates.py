@@ -73,25 +73,36 @@ def _near_names(members: DataFrame) -> DataFrame:
     A name is filed under each pattern in which one of its characters, or one gap between them, is
     a wildcard. Names share a pattern exactly if they are one edit apart, and a pattern cannot hold
     more names than there are characters, however many customers bear them.
+
+    There are two patterns for each character, so they carry the name's number instead of its text.
+    Spark sizes patterns and names alike by the names' compressed files. The hints keep it from
+    broadcasting them on that estimate, which would make every task hold them all.
     """
     last, place = F.col("group.last_name"), F.col("place")
     pattern = F.xxhash64(
         "group.first_name", place, F.left(last, place), F.substr(last, place + 1 + F.col("covered"))
     )
+    names = members.where(F.isnotnull(last)).select("group").distinct()
+    numbered = materialize(names.withColumn("number", F.monotonically_increasing_id()))
     patterns = (
-        members.where(F.isnotnull(last))
-        .select("group")
-        .distinct()
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(last))))
+        numbered.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(last))))
         .withColumn("covered", F.explode(F.lit([0, 1])))
         .where(place + F.col("covered") <= F.length(last))
-        .select("group", pattern.alias("pattern"))
+        .select("number", pattern.alias("pattern"))
+    )
+    matches = (
+        # Columns are renamed only after the join, so that both sides read the same shuffle.
+        patterns.alias("one")
+        .join(patterns.alias("other").hint("merge"), "pattern")
+        .selectExpr("one.number", "other.number AS other_number")
+        .where("number <> other_number")
+        .distinct()
     )
     return (
-        patterns.join(patterns.withColumnRenamed("group", "other_group"), "pattern")
+        matches.join(numbered.hint("merge"), "number")
+        .join(numbered.toDF("other_group", "other_number").hint("merge"), "other_number")
         # Patterns are hashed, so a match is confirmed on the names themselves.
         .where(F.col("group.first_name") == F.col("other_group.first_name"))
         .where(F.levenshtein(last, "other_group.last_name") == 1)
         .select("group", "other_group")
-        .distinct()
     )
