@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from counthouse.plans.retail.duplicates import duplicate_groups
+from counthouse.plans.retail.duplicates import duplicate_groups, duplicate_pairs
 from tests.builders import rows_of
 
 CUSTOMERS = 6000
@@ -24,3 +24,7 @@ def registered_twice(spark, set_conf) -> DataFrame:
 
 def test_groups_are_found_without_sending_all_patterns_to_every_task(registered_twice):
     assert rows_of(duplicate_groups(registered_twice)) == [(n, n - n % 2, 2) for n in range(CUSTOMERS)]
+
+
+def test_pairs_are_found_without_sending_all_patterns_to_every_task(registered_twice):
+    assert rows_of(duplicate_pairs(registered_twice)) == [(n, n + 1, False, True) for n in range(0, CUSTOMERS, 2)]
