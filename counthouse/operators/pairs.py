@@ -18,11 +18,21 @@ def join_in_shards(
     Spark sizes tasks by their input, so it would leave such a key to one of them. Here the key's
     left rows are dealt into shards by `left_id`, and its right rows go to every shard. The fixed
     number of partitions and the hint keep Spark from gathering the shards again.
+
+    Only keys that need several shards are looked up. Spark may broadcast that lookup, and with
+    all keys in it the memory of every task would grow with the whole input.
     """
     keys = list(keys)
     shards = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    dealt = join_lookup(left, shards, keys).withColumn("_shard", F.pmod(F.xxhash64(left_id), "_shards"))
-    copied = join_lookup(right, shards, keys).selectExpr("*", "explode(sequence(0, _shards - 1)) AS _shard")
+
+    def with_shards(rows: DataFrame) -> DataFrame:
+        # Nulls match nothing, but would be equal inside the combined key below.
+        for key in keys:
+            rows = rows.where(F.isnotnull(key))
+        return join_lookup(rows, shards.where("_shards > 1"), keys, "left").fillna({"_shards": 1})
+
+    dealt = with_shards(left).withColumn("_shard", F.pmod(F.xxhash64(left_id), "_shards"))
+    copied = with_shards(right).selectExpr("*", "explode(sequence(0, _shards - 1)) AS _shard")
     # One key of one type: if Spark dropped or cast a part of it, it would shuffle both sides anew.
     shard = F.struct(*keys, "_shard").cast(dealt.select(*keys, "_shard").schema.toNullable())
     dealt, copied = (
@@ -39,6 +49,8 @@ def member_pairs(
     `members` has `id` and `group`; `matches` has `group` and `other_group`, in both directions.
     Nothing is compared here: the join yields only what was asked for.
     """
-    partners = matches.join(members.selectExpr("id AS other_id", "`group` AS other_group"), "other_group")
+    others = members.selectExpr("id AS other_id", "`group` AS other_group")
+    # Spark sizes the members by their compressed files. Unlike a broadcast of them, a merge join can spill.
+    partners = matches.join(others.hint("merge"), "other_group")
     pairs = join_in_shards(members, partners, ["group"], "id", members_per_shard)
     return pairs.where("id < other_id").select("id", "other_id", "group")

@@ -17,7 +17,8 @@ from counthouse.workspace import materialize
 def duplicate_pairs(customers: DataFrame) -> DataFrame:
     """Every pair of customers with the same mailbox, a similar name or both."""
     members = materialize(_identities(customers))
-    same = members.select("group", F.col("group").alias("other_group")).distinct()
+    shared = members.groupBy("group").count().where("count > 1")
+    same = shared.select("group", F.col("group").alias("other_group"))
     return (
         member_pairs(members, same.unionByName(_near_names(members)))
         .groupBy(F.col("id").alias("customer_id"), "other_id")

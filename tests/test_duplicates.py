@@ -1,4 +1,4 @@
-"""Duplicates among long names, whose wildcard patterns far outweigh the table of customers."""
+"""Duplicates among long names and mailboxes, which take far more room in memory than in their files."""
 
 import pytest
 from pyspark.sql import DataFrame
@@ -28,3 +28,15 @@ def test_groups_are_found_without_sending_all_patterns_to_every_task(registered_
 
 def test_pairs_are_found_without_sending_all_patterns_to_every_task(registered_twice):
     assert rows_of(duplicate_pairs(registered_twice)) == [(n, n + 1, False, True) for n in range(0, CUSTOMERS, 2)]
+
+
+def test_pairs_are_found_without_sending_all_mailboxes_to_every_task(spark, set_conf):
+    set_conf("spark.sql.maxBroadcastTableSize", "100m")
+    # Made up for the test: 120 MB of mailboxes that compress to a twentieth. Only the last repeats the first.
+    customers = spark.range(30_001).selectExpr(
+        "id",
+        "string(id) AS first_name",
+        "'Sá' AS last_name",
+        "concat(repeat('a', 4000), id % 30000, '@', id, '.example') AS email",
+    )
+    assert rows_of(duplicate_pairs(customers)) == [(0, 30_000, True, False)]

@@ -1,13 +1,14 @@
 from datetime import date
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from counthouse.functions.dates import month_end, month_ends
 from counthouse.operators.checks import AcceptedValues, NotNull, broken_rules, failing_values, orphans
 from counthouse.operators.fallback import fill_from
 from counthouse.operators.latest import greatest_per_key
-from counthouse.operators.pairs import member_pairs
+from counthouse.operators.pairs import join_in_shards, member_pairs
 from counthouse.operators.rollup import roll_up
 from counthouse.operators.versions import build_versions
 from tests.builders import at, frame, rows_of
@@ -80,6 +81,24 @@ def test_sharded_groups_give_every_pair_once(spark):
     assert rows_of(pairs, "id", "other_id") == expected
 
 
+@pytest.mark.parametrize("rows_per_shard", [2, 100])
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_sharded_join_matches_rare_and_frequent_keys_but_no_nulls(spark, set_conf, rows_per_shard, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    keys = [("many", 1)] * 9 + [("many", 2), ("two", 1), ("two", 1)] + [(None, 1), ("many", None)] * 3
+    left = [(n, *key) for n, key in enumerate([*keys, ("left only", 1)])]
+    right = [(n, *key) for n, key in enumerate([*keys, ("right only", 1)])] * 2
+    joined = join_in_shards(
+        frame(spark, "id int, kind string, part int", left),
+        frame(spark, "other_id int, kind string, part int", right),
+        ["kind", "part"],
+        "id",
+        rows_per_shard,
+    )
+    expected = [(a[0], b[0]) for a in left for b in right if a[1:] == b[1:] and None not in a]
+    assert rows_of(joined, "id", "other_id") == sorted(expected)
+
+
 def test_no_task_makes_half_the_pairs_of_one_large_group(spark):
     members = spark.range(4000, numPartitions=1).selectExpr("id", "'one mailbox' AS `group`")
     pairs = member_pairs(members, frame(spark, "group string, other_group string", [("one mailbox",) * 2]))
